@@ -1,0 +1,40 @@
+"""A table kept as numbered versions with a commit pointer.
+
+Without a table format that supports ``MERGE``, an upserted table is written
+as a new version folder ``v=<n>`` beside the old ones, and a small ``_current``
+file names the committed version.  Readers follow the pointer, so a failed
+write leaves the previous version in place, and each version's lineage is cut
+by the write.  Committing version ``n`` again is a no-op, which makes a
+stream's retried batch idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticketlens.session import read_text_file, write_text_file
+
+POINTER = "_current"
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    text = read_text_file(spark, f"{root}/{POINTER}")
+    return None if text is None else int(text.strip())
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The committed version, or None before the first commit."""
+    version = current_version(spark, root)
+    if version is None:
+        return None
+    return spark.read.parquet(f"{root}/v={version}")
+
+
+def commit(spark: SparkSession, root: str, df: DataFrame, version: int) -> bool:
+    """Write ``df`` as ``version`` and point readers at it; False when already committed."""
+    current = current_version(spark, root)
+    if current is not None and current >= version:
+        return False
+    df.write.mode("overwrite").parquet(f"{root}/v={version}")
+    write_text_file(spark, f"{root}/{POINTER}", str(version))
+    return True
