@@ -185,6 +185,17 @@ def null_markers_to_null(c: Column | str, markers: Sequence[str] = NULL_MARKERS)
     return F.when(col.isin(*markers), F.lit(None).cast("string")).otherwise(col)
 
 
+def with_computed(df, name: str, c: Column):
+    """``df`` plus column ``name = c``, evaluated once however often it is used later.
+
+    The optimizer inlines a projected expression into every expression that
+    refers to it; for a rule chain used by several flags that multiplies the
+    regular expressions per row (and the generated code).  A one-element
+    ``explode_outer`` is a boundary the optimizer does not inline across.
+    """
+    return df.select(*[F.col(x) for x in df.columns], F.explode_outer(F.array(c)).alias(name))
+
+
 def non_empty_or_drop(c: Column) -> Column:
     """A generator column: one row holding ``c`` when it is not empty, else none.
 

@@ -66,10 +66,8 @@ def context_concat(questions: DataFrame, hits: DataFrame, text_col: str, out_col
 def context_fallback(df: DataFrame, col: str = "context", min_chars: int = 100,
                      fallback: str = FALLBACK_CONTEXT) -> DataFrame:
     """Replace contexts shorter than ``min_chars`` once stripped, flagging them."""
-    short = F.length(tx.strip_ws(col)) < min_chars
-    return df.withColumn("used_fallback", short).withColumn(
-        col, F.when(F.col("used_fallback"), F.lit(fallback)).otherwise(F.col(col))
-    )
+    flagged = tx.with_computed(df, "used_fallback", F.length(tx.strip_ws(col)) < min_chars)
+    return flagged.withColumn(col, F.when(F.col("used_fallback"), F.lit(fallback)).otherwise(F.col(col)))
 
 
 def context_preview(df: DataFrame, col: str = "context", n: int = 800) -> DataFrame:
@@ -88,12 +86,14 @@ def executive_hits(hits: DataFrame, tickets: DataFrame, min_letters: int = 10) -
     where the first did not fire); ``kept`` is a hit that survives both.
     """
     found = tickets.withColumn("_ticket_found", F.lit(True))
-    cleaned = hits.join(found, "row_id", "left").select(
-        *hits.columns, F.when(F.col("_ticket_found"), cleaned_text_column()).alias("cleaned_text")
-    )
+    joined = hits.join(found, "row_id", "left")
+    cleaned = tx.with_computed(
+        joined, "cleaned_text", F.when(F.col("_ticket_found"), cleaned_text_column())
+    ).select(*hits.columns, "cleaned_text")
     has_text = F.col("cleaned_text").isNotNull() & (F.col("cleaned_text") != "")
-    staged = cleaned.withColumn("has_text", has_text).withColumn(
-        "t", F.when(F.col("has_text"), tx.normalize_markup("cleaned_text"))
+    staged = tx.with_computed(
+        cleaned.withColumn("has_text", has_text), "t",
+        F.when(F.col("has_text"), tx.normalize_markup("cleaned_text")),
     )
     symbol = F.col("has_text") & tx.is_symbol_only("t")
     few = F.col("has_text") & ~symbol & (tx.ascii_letter_count("t") < min_letters)

@@ -148,20 +148,34 @@ def _block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols, probe=
 
 def _question_blocks(questions: DataFrame, query_id: str, query_vec: str, dim: int, max_block_bytes: int):
     """Collect the eligible question vectors block by block, each within the byte bound."""
-    eligible = questions.where(valid_vector(query_vec, dim)).select(
+    selected = questions.select(
         F.col(query_id).cast("long").alias("query_id"), F.col(query_vec).alias("query_vec")
     )
-    n = eligible.count()
+    # Counting the input rows (an upper bound on eligible ones) does not need the vectors.
+    n = questions.count()
     per_block = max(1, max_block_bytes // (dim * 8))
     n_blocks = max(1, math.ceil(n / per_block))
     if n_blocks == 1:
-        tables = [eligible.toArrow()]
+        tables = [selected.where(valid_vector("query_vec", dim)).toArrow()]
     else:
-        numbered = eligible.withColumn(
-            "_block", F.floor((F.row_number().over(Window.orderBy("query_id")) - 1) / per_block)
+        # Range-partition the questions into blocks once, write them, and read
+        # them back one block at a time: no global sort in one task, and the
+        # question vectors are computed once.
+        from ticketlens.session import new_run_dir, path_exists
+
+        spark = questions.sparkSession
+        staging = new_run_dir(spark, "question-blocks")
+        (
+            selected.where(valid_vector("query_vec", dim))
+            .repartitionByRange(n_blocks, "query_id")
+            .withColumn("_block", F.spark_partition_id())
+            .write.partitionBy("_block")
+            .parquet(staging)
         )
         tables = [
-            numbered.where(F.col("_block") == b).drop("_block").toArrow() for b in range(n_blocks)
+            spark.read.parquet(f"{staging}/_block={b}").toArrow()
+            for b in range(n_blocks)
+            if path_exists(spark, f"{staging}/_block={b}")
         ]
     for table in tables:
         if table.num_rows == 0:

@@ -49,10 +49,32 @@ def profile_text_length(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_distinct_values(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``position, column_name, distinct_values``: HyperLogLog++ estimates of distinct non-null values."""
+def _sketchable(df: DataFrame, c: str):
+    """The column in a type the HLL sketch takes, one-to-one with its values.
+
+    The sketch ignores empty strings, so text gets a one-character prefix;
+    integers go in as they are and other types as prefixed text.
+    """
+    kind = df.schema[c].dataType.typeName()
+    if kind in ("long", "integer"):
+        return F.col(c)
+    return F.concat(F.lit("v"), F.col(c).cast("string"))
+
+
+def approx_distinct_values(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``position, column_name, distinct_values``: HyperLogLog estimates of distinct non-null values.
+
+    Uses compact binary HLL sketches (``hll_sketch_agg``; relative standard
+    error about 1.04 / sqrt(2^lg_config_k), 0.8% by default) that merge
+    map-side.  A sketch is a few kilobytes whatever the column holds.
+    """
     names = df.columns
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"d{i}") for i, c in enumerate(names)])
+    wide = df.agg(
+        *[
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_config_k)).alias(f"d{i}")
+            for i, c in enumerate(names)
+        ]
+    )
     out = _unpivot(wide, names, {"distinct_values": [f"d{i}" for i in range(len(names))]})
     return out.select("position", "column_name", F.col("distinct_values").cast("long"))
 
