@@ -57,7 +57,9 @@ def context_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def context_executive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each question's executive context: ten hits cleaned, filtered, joined, with fallback."""
     hits = search_jobs.search_stored(spark, tables_dir, EXECUTIVE_K)
-    return executive_contexts(_questions(spark, tables_dir), hits, tables.tickets(spark, tables_dir))
+    return executive_contexts(_questions(spark, tables_dir), hits, tables.tickets(spark, tables_dir)).select(
+        "query_id", "hits_used", "joined", "used_fallback", "context"
+    )
 
 
 def executive_hit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,7 +133,7 @@ def rewrite_index_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_ticket_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest version of every ticket key."""
     t = tables.tickets(spark, tables_dir)
-    return versions.latest_versions(t, "ticket_key", ("updated_at", "row_id")).select(*t.columns)
+    return versions.latest_versions(t, "ticket_key", ("updated_at", "row_id"))
 
 
 CLEANED_BY_KEY = ["ticket_key", "row_id", "updated_at", "store_number", "status", "priority",

@@ -84,6 +84,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder, through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (commit pointers) through Hadoop's file system."""
     jvm = spark.sparkContext._jvm
@@ -122,6 +130,7 @@ __all__ = [
     "new_run_dir",
     "local_path",
     "path_exists",
+    "is_directory",
     "write_text_file",
     "read_text_file",
 ]
