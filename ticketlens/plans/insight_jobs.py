@@ -255,3 +255,29 @@ def generate_kb_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
         "query_id", "query", "context", "prompt", F.col("answer").alias("insight"), "generator"
     )
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the log readers above return; the tests compare each job with it.
+_SQL_LOG_TIME = (
+    "CASE WHEN regexp_full_match(logged_at, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+    "THEN try_strptime(logged_at, '%Y-%m-%d %H:%M:%S') END"
+)
+
+INSIGHT_LOG_READ_SQL = f"""
+SELECT {_SQL_LOG_TIME} AS logged_at, query, insight, ({_SQL_LOG_TIME}) IS NOT NULL AS valid
+FROM insight_log
+"""
+
+INSIGHT_LOG_LATEST_SQL = f"""
+WITH typed AS (
+  SELECT lower(regexp_replace(query, '^[\\t-\\r\\x1c-\\x1f\\x{{85}}\\p{{Z}}]+|[\\t-\\r\\x1c-\\x1f\\x{{85}}\\p{{Z}}]+$',
+                              '', 'g')) AS question,
+         {_SQL_LOG_TIME} AS logged_at, insight
+  FROM insight_log
+)
+SELECT question, max(logged_at) AS logged_at, arg_max(insight, (logged_at, insight)) AS insight,
+       CAST(count(*) AS BIGINT) AS times_asked
+FROM typed WHERE logged_at IS NOT NULL
+GROUP BY question
+"""

@@ -74,3 +74,47 @@ def index_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(~ticket & indexed).cast("long").alias("orphan_vectors"),
         F.count_if(F.coalesce(F.col("n_vectors"), F.lit(0)) >= 2).cast("long").alias("rebuilt_rows"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the exact profiles above return; the tests compare each job with it.
+_TICKET_COLUMNS = [f.name for f in tables.TICKETS_SCHEMA.fields]
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS BIGINT) AS position, '{c}' AS column_name, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS null_count FROM tickets"
+    for i, c in enumerate(_TICKET_COLUMNS)
+)
+
+PROFILE_TEXT_LENGTH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, avg(length(coalesce({c}, '')))::DOUBLE AS mean_length FROM tickets"
+    for c in TEXT_COLUMNS
+)
+
+PREVIEW_TICKETS_SQL = "SELECT * FROM tickets ORDER BY row_id LIMIT 5"
+
+INDEX_STATS_SQL = """
+SELECT model,
+       CAST(count(*) AS BIGINT) AS vectors,
+       CAST(count(*) - count(embedding) AS BIGINT) AS null_vectors,
+       CAST(min(len(embedding)) AS INTEGER) AS min_dim,
+       CAST(max(len(embedding)) AS INTEGER) AS max_dim,
+       CAST(count(DISTINCT row_id) AS BIGINT) AS distinct_rows
+FROM ticket_vectors
+GROUP BY model
+"""
+
+INDEX_COVERAGE_SQL = """
+WITH idx AS (
+  SELECT DISTINCT row_id FROM ticket_vectors
+  WHERE model = 'enc-a384-v2' AND embedding IS NOT NULL AND len(embedding) = 384
+    AND len(list_filter(embedding, lambda x: x IS NOT NULL)) = 384
+)
+SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM tickets t WHERE t.row_id NOT IN (SELECT row_id FROM idx))
+    AS tickets_without_vector,
+  (SELECT CAST(count(*) AS BIGINT) FROM idx WHERE idx.row_id NOT IN (SELECT row_id FROM tickets))
+    AS orphan_vectors,
+  (SELECT CAST(count(*) AS BIGINT) FROM (SELECT row_id FROM ticket_vectors GROUP BY row_id HAVING count(*) >= 2))
+    AS rebuilt_rows
+"""

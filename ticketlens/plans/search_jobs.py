@@ -169,3 +169,41 @@ def kb_search_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
                         embedder.name)
     payload = spark.read.parquet(index_dir).select("doc_id", "text")
     return hits.join(payload, "doc_id").select("query_id", "rank", "doc_id", "distance", "text")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the stored-index jobs above return; the tests compare each job with it.
+VALIDATE_TICKET_INDEX_SQL = """
+SELECT vec_id, row_id, built_at, embedding
+FROM ticket_vectors
+WHERE model = 'enc-a384-v2' AND embedding IS NOT NULL AND len(embedding) = 384
+  AND len(list_filter(embedding, lambda x: x IS NOT NULL)) = 384
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY built_at DESC, vec_id DESC) = 1
+"""
+
+
+def exact_search_sql(k: int) -> str:
+    """The exact k nearest stored vectors per question, squared distance folded left to right."""
+    return f"""
+WITH idx AS ({VALIDATE_TICKET_INDEX_SQL}),
+q AS (
+  SELECT query_id, query_vec FROM questions
+  WHERE query_vec IS NOT NULL AND len(query_vec) = 384
+    AND len(list_filter(query_vec, lambda x: x IS NOT NULL)) = 384
+),
+pairs AS (
+  SELECT q.query_id, idx.vec_id, idx.row_id,
+         list_reduce(list_transform(range(1, 385),
+                     lambda j: (q.query_vec[j]::DOUBLE - idx.embedding[j]::DOUBLE)
+                               * (q.query_vec[j]::DOUBLE - idx.embedding[j]::DOUBLE)),
+                     lambda a, b: a + b) AS distance
+  FROM q CROSS JOIN idx
+)
+SELECT query_id, CAST(rank AS BIGINT) AS rank, vec_id, row_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id) AS rank FROM pairs
+) WHERE rank <= {k}
+"""
+
+
+KNN_SEARCH_SQL = exact_search_sql(2)
+KNN_SEARCH_K10_SQL = exact_search_sql(10)

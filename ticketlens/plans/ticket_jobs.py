@@ -175,3 +175,76 @@ def merge_cleaned_tickets(spark: SparkSession, tables_dir: str, table_root: str
 def ticket_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys carried by more than one row, with how many distinct versions they have."""
     return profile.key_conflicts(tables.tickets(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the simpler jobs above return; the tests compare each job with it.
+# Python's white space, as an RE2 class: tab to carriage return, the four
+# separator controls, NEL and every Unicode separator.
+_SQL_WS = r"\t-\r\x1c-\x1f\x{85}\p{Z}"
+
+COMPOSE_LABELED_TEXT_SQL = """
+SELECT row_id, ticket_key,
+       coalesce(summary, '') || '. ' || coalesce(description, '') || '. ' || coalesce(last_comment, '')
+       || '. Priority: ' || coalesce(priority, '') || ', Business Priority: ' || coalesce(business_priority, '')
+       || ', Blocked Status: ' || coalesce(blocked_status, '') || ', Request Status: ' || coalesce(request_status, '')
+       || '.' AS text
+FROM tickets
+"""
+
+COMPOSE_NARRATIVE_TEXT_SQL = """
+SELECT row_id,
+       coalesce(summary, '') || '. ' || coalesce(description, '') || ' ' || coalesce(last_comment, '') AS combined_text
+FROM tickets
+"""
+
+PREPARE_TICKETS_SQL = f"""
+SELECT row_id, ticket_key, text
+FROM ({COMPOSE_LABELED_TEXT_SQL}) AS composed
+WHERE regexp_matches(text, '[^{_SQL_WS}]')
+"""
+
+FILTER_BLANK_TEXT_SQL = f"""
+SELECT row_id, description FROM tickets
+WHERE description IS NOT NULL AND regexp_matches(description, '[^{_SQL_WS}]')
+"""
+
+FILTER_SYMBOL_ONLY_SQL = f"""
+SELECT row_id, description FROM tickets
+WHERE description IS NOT NULL
+  AND NOT (regexp_matches(description, '[^{_SQL_WS}]')
+           AND NOT regexp_matches(description, '[\\pL\\p{{Nl}}\\p{{No}}]'))
+"""
+
+FILTER_MIN_LETTERS_SQL = """
+SELECT row_id, description FROM tickets
+WHERE description IS NOT NULL AND length(regexp_replace(description, '[^A-Za-z]', '', 'g')) >= 10
+"""
+
+FILTER_NULL_TEXT_SQL = "SELECT doc_id, text FROM kb_docs WHERE text IS NOT NULL"
+
+NULL_MARKER_NORMALIZATION_SQL = "SELECT row_id, " + ", ".join(
+    f"CASE WHEN {c} IN ('N/A', 'NA', 'null', '') THEN NULL ELSE {c} END AS {c}"
+    for c in cleaning.LABEL_COLUMNS
+) + " FROM tickets"
+
+LATEST_TICKET_VERSIONS_SQL = """
+SELECT ticket_key, row_id, store_number, status, priority, business_priority, blocked_status,
+       request_status, summary, description, last_comment, resolution, created_at, updated_at
+FROM tickets
+QUALIFY row_number() OVER (PARTITION BY ticket_key ORDER BY updated_at DESC, row_id DESC) = 1
+"""
+
+TICKET_KEY_CONFLICTS_SQL = """
+WITH versions AS (
+  SELECT ticket_key, count(*) AS n, min(updated_at) AS lo, max(updated_at) AS hi
+  FROM tickets
+  GROUP BY ticket_key, store_number, status, priority, business_priority, blocked_status, request_status,
+           summary, description, last_comment, resolution, created_at, updated_at
+)
+SELECT ticket_key, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_versions,
+       min(lo) AS first_updated, max(hi) AS last_updated
+FROM versions
+GROUP BY ticket_key
+HAVING sum(n) >= 2
+"""
