@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions import text as tx
 from ticketlens.operators.cleaning import cleaned_text_column
+from ticketlens.operators.joins import broadcast_bounded
 
 FALLBACK_CONTEXT = (
     "Incident descriptions are brief or contain limited text. Assume these involve hardware faults, "
@@ -23,21 +24,27 @@ FALLBACK_CONTEXT = (
 )
 
 
-def fetch_hits(hits: DataFrame, tickets: DataFrame, payload: Sequence[str] = ("ticket_key",)) -> DataFrame:
+def fetch_hits(hits: DataFrame, tickets: DataFrame, payload: Sequence[str] = ("ticket_key",),
+               max_hits: int | None = None) -> DataFrame:
     """Attach cleaned ticket text to hits, keeping rank; hits without text are dropped.
 
     A hit is dropped when its ``row_id`` is in no ticket (an orphan vector) or
-    the ticket cleans to the empty string.  Ranks are not renumbered.
+    the ticket cleans to the empty string.  Ranks are not renumbered.  With
+    ``max_hits`` (a bound on the hit rows) the hits are broadcast when small
+    enough, so the tickets are scanned in place and never shuffled.
     """
-    joined = hits.join(tickets, "row_id")
+    joined = tickets.join(broadcast_bounded(hits, max_hits), "row_id")
     return joined.select(
         *hits.columns, *payload, tx.non_empty_or_drop(cleaned_text_column()).alias("cleaned_text")
     )
 
 
-def fetch_text(hits: DataFrame, docs: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
+def fetch_text(hits: DataFrame, docs: DataFrame, id_col: str, text_col: str = "text",
+               max_hits: int | None = None) -> DataFrame:
     """Attach a document text to hits by id (no cleaning); unknown ids are dropped."""
-    return hits.join(docs.select(id_col, text_col), id_col)
+    return docs.select(id_col, text_col).join(broadcast_bounded(hits, max_hits), id_col).select(
+        *hits.columns, text_col
+    )
 
 
 def context_concat(questions: DataFrame, hits: DataFrame, text_col: str, out_col: str = "context") -> DataFrame:
@@ -77,22 +84,27 @@ def context_preview(df: DataFrame, col: str = "context", n: int = 800) -> DataFr
     )
 
 
-def executive_hits(hits: DataFrame, tickets: DataFrame, min_letters: int = 10) -> DataFrame:
-    """Hits with their text prepared for the executive context and the filter verdicts.
+def attach_cleaned_text(hits: DataFrame, tickets: DataFrame, max_hits: int | None = None) -> DataFrame:
+    """Hits whose ticket exists, with its cleaned text (``""`` when it cleans to nothing).
+
+    An inner join with the bounded hits as the broadcast side: the tickets are
+    scanned in place, and the cleaning chain runs on the matched rows only.
+    Hits of orphan vectors are absent.
+    """
+    joined = tickets.join(broadcast_bounded(hits, max_hits), "row_id")
+    return tx.with_computed(joined, "cleaned_text", cleaned_text_column()).select(*hits.columns, "cleaned_text")
+
+
+def executive_verdicts(fetched: DataFrame, min_letters: int = 10) -> DataFrame:
+    """Cleaned hits with their text prepared for the executive context and the filter verdicts.
 
-    Every hit stays (for auditing).  ``has_text``: the ticket exists and cleans
-    to a non-empty text.  ``t``: that text with markup runs made one space.
-    ``symbol_only`` and ``few_letters`` are the two drop rules (the second only
-    where the first did not fire); ``kept`` is a hit that survives both.
+    ``has_text``: the cleaned text is not empty.  ``t``: that text with markup
+    runs made one space.  ``symbol_only`` and ``few_letters`` are the two drop
+    rules (the second only where the first did not fire); ``kept`` is a hit
+    that survives both.
     """
-    found = tickets.withColumn("_ticket_found", F.lit(True))
-    joined = hits.join(found, "row_id", "left")
-    cleaned = tx.with_computed(
-        joined, "cleaned_text", F.when(F.col("_ticket_found"), cleaned_text_column())
-    ).select(*hits.columns, "cleaned_text")
-    has_text = F.col("cleaned_text").isNotNull() & (F.col("cleaned_text") != "")
     staged = tx.with_computed(
-        cleaned.withColumn("has_text", has_text), "t",
+        fetched.withColumn("has_text", F.col("cleaned_text") != ""), "t",
         F.when(F.col("has_text"), tx.normalize_markup("cleaned_text")),
     )
     symbol = F.col("has_text") & tx.is_symbol_only("t")
@@ -104,6 +116,12 @@ def executive_hits(hits: DataFrame, tickets: DataFrame, min_letters: int = 10) -
     )
 
 
+def executive_hits(hits: DataFrame, tickets: DataFrame, min_letters: int = 10,
+                   max_hits: int | None = None) -> DataFrame:
+    """``executive_verdicts`` of the hits whose ticket exists (orphans are counted by ``executive_audit``)."""
+    return executive_verdicts(attach_cleaned_text(hits, tickets, max_hits), min_letters)
+
+
 def executive_context(questions: DataFrame, staged_hits: DataFrame, min_chars: int = 100,
                       fallback: str = FALLBACK_CONTEXT) -> DataFrame:
     """One row per question: ``hits_used, joined, used_fallback, context``."""
@@ -112,16 +130,19 @@ def executive_context(questions: DataFrame, staged_hits: DataFrame, min_chars: i
     return context_fallback(joined.withColumn("context", F.col("joined")), "context", min_chars, fallback)
 
 
-def executive_audit(questions: DataFrame, staged_hits: DataFrame) -> DataFrame:
-    """Per question, how many hits each executive filter removed."""
+def executive_audit(questions: DataFrame, hits: DataFrame, staged_hits: DataFrame) -> DataFrame:
+    """Per question, hits retrieved and how many each executive filter removed."""
+    retrieved = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("retrieved"))
     counts = staged_hits.groupBy("query_id").agg(
-        F.count(F.lit(1)).alias("retrieved"),
         F.count_if("has_text").alias("with_text"),
         F.count_if("symbol_only").alias("symbol_only"),
         F.count_if("few_letters").alias("few_letters"),
         F.count_if("kept").alias("used"),
     )
     cols = ["retrieved", "with_text", "symbol_only", "few_letters", "used"]
-    return questions.select("query_id").join(counts, "query_id", "left").select(
-        "query_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols]
+    return (
+        questions.select("query_id")
+        .join(retrieved, "query_id", "left")
+        .join(counts, "query_id", "left")
+        .select("query_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols])
     )

@@ -146,43 +146,64 @@ def _block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols, probe=
     return score
 
 
-def _question_blocks(questions: DataFrame, query_id: str, query_vec: str, dim: int, max_block_bytes: int):
-    """Collect the eligible question vectors block by block, each within the byte bound."""
+def _block_arrays(table: pa.Table, dim: int):
+    ids = table.column("query_id").to_numpy().astype(np.int64)
+    return ids, _vectors(table.column("query_vec"), dim)
+
+
+def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_schema: T.StructType, *,
+                    query_id: str, query_vec: str, dim: int, max_block_bytes: int, job: str) -> DataFrame | None:
+    """Partial top-k rows of every question against ``scan``, question block by block.
+
+    ``make_runner(ids, vecs)`` returns the ``mapInArrow`` function for one block
+    of question vectors.  The questions are counted first (no vectors move).
+    When they fit in one block of ``max_block_bytes`` they are collected and
+    broadcast once, and the result stays lazy.  Otherwise the index scan is
+    written once to the shared folder (so it is computed once, not once per
+    block), the questions are written range-partitioned into blocks, and each
+    block is collected, broadcast, searched and its partial top-k appended to
+    a staging table before the next block is loaded: the driver holds one
+    block at a time.  Returns None when no question has a valid vector.
+    """
+    spark = questions.sparkSession
     selected = questions.select(
         F.col(query_id).cast("long").alias("query_id"), F.col(query_vec).alias("query_vec")
-    )
-    # Counting the input rows (an upper bound on eligible ones) does not need the vectors.
+    ).where(valid_vector("query_vec", dim))
     n = questions.count()
     per_block = max(1, max_block_bytes // (dim * 8))
     n_blocks = max(1, math.ceil(n / per_block))
     if n_blocks == 1:
-        tables = [selected.where(valid_vector("query_vec", dim)).toArrow()]
-    else:
-        # Range-partition the questions into blocks once, write them, and read
-        # them back one block at a time: no global sort in one task, and the
-        # question vectors are computed once.
-        from ticketlens.session import new_run_dir, path_exists
-
-        spark = questions.sparkSession
-        staging = new_run_dir(spark, "question-blocks")
-        (
-            selected.where(valid_vector("query_vec", dim))
-            .repartitionByRange(n_blocks, "query_id")
-            .withColumn("_block", F.spark_partition_id())
-            .write.partitionBy("_block")
-            .parquet(staging)
-        )
-        tables = [
-            spark.read.parquet(f"{staging}/_block={b}").toArrow()
-            for b in range(n_blocks)
-            if path_exists(spark, f"{staging}/_block={b}")
-        ]
-    for table in tables:
+        table = selected.toArrow()
         if table.num_rows == 0:
+            return None
+        ids, vecs = _block_arrays(table, dim)
+        return scan.mapInArrow(make_runner(ids, vecs), out_schema)
+
+    from ticketlens.session import new_run_dir, path_exists
+
+    staging = new_run_dir(spark, job)
+    scan.write.parquet(f"{staging}/index")
+    stored_scan = spark.read.parquet(f"{staging}/index")
+    (
+        selected.repartitionByRange(n_blocks, "query_id")
+        .withColumn("_block", F.spark_partition_id())
+        .write.partitionBy("_block")
+        .parquet(f"{staging}/questions")
+    )
+    searched = False
+    for b in range(n_blocks):
+        folder = f"{staging}/questions/_block={b}"
+        if not path_exists(spark, folder):
             continue
-        ids = table.column("query_id").to_numpy().astype(np.int64)
-        vecs = _vectors(table.column("query_vec"), dim)
-        yield ids, vecs
+        table = spark.read.parquet(folder).toArrow()
+        if table.num_rows == 0:
+            continue
+        ids, vecs = _block_arrays(table, dim)
+        stored_scan.mapInArrow(make_runner(ids, vecs), out_schema).write.mode("append").parquet(
+            f"{staging}/partial"
+        )
+        searched = True
+    return spark.read.parquet(f"{staging}/partial") if searched else None
 
 
 def _final_rank(partial: DataFrame, k: int, item_col: str, payload_cols: Sequence[str]) -> DataFrame:
@@ -235,20 +256,19 @@ def knn_search(
         + [T.StructField(c, T.LongType()) for c in payload_cols]
         + [T.StructField("distance", T.DoubleType())]
     )
-    parts = []
-    for ids, vecs in _question_blocks(questions, query_id, query_vec, dim, max_block_bytes):
+    def make_runner(ids, vecs):
         block = spark.sparkContext.broadcast((ids, vecs))
 
-        def run(batches, block=block):
+        def run(batches):
             q_ids, q_vecs = block.value
             return _block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols)(batches)
 
-        parts.append(scan.mapInArrow(run, out_schema))
-    if not parts:
+        return run
+
+    partial = _blocked_search(questions, scan, make_runner, out_schema, query_id=query_id, query_vec=query_vec,
+                              dim=dim, max_block_bytes=max_block_bytes, job="exact-search")
+    if partial is None:
         return _empty_hits(spark, item_col, payload_cols)
-    partial = parts[0]
-    for p in parts[1:]:
-        partial = partial.unionByName(p)
     return _final_rank(partial, k, item_col, payload_cols)
 
 
@@ -314,23 +334,22 @@ def ivf_knn_search(
     )
     nprobe = max(1, min(nprobe, len(centroids)))
     cn = np.einsum("ij,ij->i", centroids, centroids)
-    parts = []
-    for ids, vecs in _question_blocks(questions, query_id, query_vec, dim, max_block_bytes):
+    def make_runner(ids, vecs):
         to_centroid = np.einsum("ij,ij->i", vecs, vecs)[:, None] + cn[None, :] - 2.0 * vecs @ centroids.T
         nearest = np.argpartition(to_centroid, nprobe - 1, axis=1)[:, :nprobe]
         probe = np.zeros((len(ids), len(centroids)), dtype=bool)
         np.put_along_axis(probe, nearest, True, axis=1)
         block = spark.sparkContext.broadcast((ids, vecs, probe))
 
-        def run(batches, block=block):
+        def run(batches):
             q_ids, q_vecs, q_probe = block.value
             return _block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols,
                                  probe=q_probe, cluster_col=list_col)(batches)
 
-        parts.append(scan.mapInArrow(run, out_schema))
-    if not parts:
+        return run
+
+    partial = _blocked_search(questions, scan, make_runner, out_schema, query_id=query_id, query_vec=query_vec,
+                              dim=dim, max_block_bytes=max_block_bytes, job="ivf-search")
+    if partial is None:
         return _empty_hits(spark, item_col, payload_cols)
-    partial = parts[0]
-    for p in parts[1:]:
-        partial = partial.unionByName(p)
     return _final_rank(partial, k, item_col, payload_cols)

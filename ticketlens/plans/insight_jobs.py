@@ -35,16 +35,29 @@ def _questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.questions(spark, tables_dir)
 
 
+def stage_hits(spark: SparkSession, hits: DataFrame) -> DataFrame:
+    """Write search hits once to the shared folder and read them back.
+
+    Hits feed several branches of a job (the two presets, an audit); reading
+    the written table keeps the search from running once per branch and cuts
+    its lineage, so a lost executor does not send the job back to the search.
+    """
+    path = new_run_dir(spark, "hits")
+    hits.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def basic_contexts(questions: DataFrame, hits: DataFrame, tickets: DataFrame) -> DataFrame:
     """``query_id, hits_used, context`` from hits of rank 1-3 with cleaned ticket text."""
     top = hits.where(F.col("rank") <= BASIC_K)
-    fetched = ctx.fetch_hits(top, tickets, ())
+    fetched = ctx.fetch_hits(top, tickets, (), search_jobs.hit_bound(questions, BASIC_K))
     return ctx.context_concat(questions, fetched, "cleaned_text")
 
 
 def executive_contexts(questions: DataFrame, hits: DataFrame, tickets: DataFrame) -> DataFrame:
     """``query_id, hits_used, joined, used_fallback, context`` from the ten nearest hits."""
-    staged = ctx.executive_hits(hits.where(F.col("rank") <= EXECUTIVE_K), tickets)
+    staged = ctx.executive_hits(hits.where(F.col("rank") <= EXECUTIVE_K), tickets,
+                                max_hits=search_jobs.hit_bound(questions, EXECUTIVE_K))
     return ctx.executive_context(questions, staged)
 
 
@@ -65,8 +78,11 @@ def context_executive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def executive_hit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per question, how many of the ten nearest tickets each executive filter removed."""
     hits = search_jobs.search_stored(spark, tables_dir, EXECUTIVE_K)
-    staged = ctx.executive_hits(hits, tables.tickets(spark, tables_dir))
-    return ctx.executive_audit(_questions(spark, tables_dir), staged)
+    questions = _questions(spark, tables_dir)
+    hits = stage_hits(spark, hits)
+    staged = ctx.executive_hits(hits, tables.tickets(spark, tables_dir),
+                                max_hits=search_jobs.hit_bound(questions, EXECUTIVE_K))
+    return ctx.executive_audit(questions, hits, staged)
 
 
 def context_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,17 +114,26 @@ def render_prompt_executive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preset_contexts(spark: SparkSession, tables_dir: str, questions: DataFrame | None = None) -> DataFrame:
-    """``query_id, query, preset, context``: each question's context by its own preset."""
+    """``query_id, query, preset, context``: each question's context by its own preset.
+
+    One search (k = 10) and one lookup of cleaned ticket text serve both
+    presets: the hits with their cleaned text are written once, so the ticket
+    table is scanned once whatever the mix of presets.
+    """
     questions = questions if questions is not None else _questions(spark, tables_dir)
-    hits = search_jobs.knn.knn_search(
+    hits = stage_hits(spark, search_jobs.knn.knn_search(
         questions, search_jobs.stored_index(spark, tables_dir), EXECUTIVE_K,
         item_col="vec_id", payload_cols=("row_id",),
-    )
+    ))
     tickets = tables.tickets(spark, tables_dir)
+    fetched = stage_hits(spark, ctx.attach_cleaned_text(
+        hits, tickets, search_jobs.hit_bound(questions, EXECUTIVE_K)
+    ))
     basic_q = questions.where(F.col("preset") == "basic")
     exec_q = questions.where(F.col("preset") != "basic")
-    basic = basic_contexts(basic_q, hits, tickets).select("query_id", "context")
-    executive = executive_contexts(exec_q, hits, tickets).select("query_id", "context")
+    basic_hits = fetched.where((F.col("rank") <= BASIC_K) & (F.col("cleaned_text") != ""))
+    basic = ctx.context_concat(basic_q, basic_hits, "cleaned_text").select("query_id", "context")
+    executive = ctx.executive_context(exec_q, ctx.executive_verdicts(fetched)).select("query_id", "context")
     return questions.select("query_id", "query", "preset").join(basic.unionByName(executive), "query_id")
 
 
@@ -237,7 +262,8 @@ def kb_contexts(spark: SparkSession, tables_dir: str, k: int = BASIC_K) -> DataF
     questions = search_jobs.embedded_questions(spark, tables_dir, embedder)
     hits = search_jobs.search_index(spark, index_dir, questions, k, "doc_id", embedder.name)
     docs = spark.read.parquet(index_dir).select("doc_id", "text")
-    with_text = ctx.fetch_text(hits, docs, "doc_id").where(F.col("text").isNotNull())
+    bound = search_jobs.hit_bound(questions, k)
+    with_text = ctx.fetch_text(hits, docs, "doc_id", max_hits=bound).where(F.col("text").isNotNull())
     return ctx.context_concat(_questions(spark, tables_dir), with_text, "text")
 
 

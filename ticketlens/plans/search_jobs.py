@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ticketlens.operators import cleaning, knn
 from ticketlens.operators.context import fetch_hits as attach_ticket_text
 from ticketlens.operators.embed import HashingEmbedder, available_model_embedder, embed_text
+from ticketlens.operators.joins import broadcast_bounded, ensure_parallel
 from ticketlens.session import new_run_dir
 from ticketlens.sources import index_store, tables
 
@@ -23,6 +24,11 @@ log = logging.getLogger(__name__)
 HIT_COLUMNS = ["query_id", "rank", "vec_id", "row_id", "distance"]
 
 
+def hit_bound(questions: DataFrame, k: int) -> int:
+    """An upper bound on the hit rows of a search: k per question (a metadata count)."""
+    return questions.count() * k
+
+
 def stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid current index of the stored ticket vectors."""
     return index_store.current_vectors(tables.ticket_vectors(spark, tables_dir))
@@ -79,14 +85,15 @@ def approx_knn_search(spark: SparkSession, tables_dir: str, nprobe: int | None =
 def fetch_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned ticket text attached to each question's three nearest stored vectors."""
     hits = search_stored(spark, tables_dir, 3)
-    fetched = attach_ticket_text(hits, tables.tickets(spark, tables_dir), ("ticket_key",))
+    bound = hit_bound(tables.questions(spark, tables_dir), 3)
+    fetched = attach_ticket_text(hits, tables.tickets(spark, tables_dir), ("ticket_key",), bound)
     return fetched.select("query_id", "rank", "row_id", "distance", "ticket_key", "cleaned_text")
 
 
 def build_ticket_index(spark: SparkSession, tables_dir: str, out_dir: str, embedder=None) -> DataFrame:
     """Clean tickets, embed the cleaned text and write the index with its payload (full rebuild)."""
     embedder = embedder or HashingEmbedder()
-    cleaned = cleaning.clean_tickets(tables.tickets(spark, tables_dir))
+    cleaned = cleaning.clean_tickets(ensure_parallel(tables.tickets(spark, tables_dir)))
     indexed = embed_text(cleaned, "cleaned_text", embedder)
     index_store.write_index(indexed, out_dir, index_store.IndexMeta(embedder.name, embedder.dim))
     return spark.read.parquet(out_dir)
@@ -155,7 +162,8 @@ def semantic_search_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = search_index(spark, index_dir, embedded_questions(spark, tables_dir, embedder), 2, "row_id",
                         embedder.name)
     payload = spark.read.parquet(index_dir).select("row_id", "ticket_key", "cleaned_text")
-    return hits.join(payload, "row_id").select(
+    bound = hit_bound(tables.questions(spark, tables_dir), 2)
+    return payload.join(broadcast_bounded(hits, bound), "row_id").select(
         "query_id", "rank", "row_id", "distance", "ticket_key", "cleaned_text"
     )
 
@@ -168,7 +176,10 @@ def kb_search_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = search_index(spark, index_dir, embedded_questions(spark, tables_dir, embedder), 2, "doc_id",
                         embedder.name)
     payload = spark.read.parquet(index_dir).select("doc_id", "text")
-    return hits.join(payload, "doc_id").select("query_id", "rank", "doc_id", "distance", "text")
+    bound = hit_bound(tables.questions(spark, tables_dir), 2)
+    return payload.join(broadcast_bounded(hits, bound), "doc_id").select(
+        "query_id", "rank", "doc_id", "distance", "text"
+    )
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating

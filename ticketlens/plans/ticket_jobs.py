@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions import text as tx
 from ticketlens.operators import cleaning, profile, versions
+from ticketlens.operators.joins import ensure_parallel
 from ticketlens.session import new_run_dir
 from ticketlens.sources import csv_export, tables
 from ticketlens.sources.versioned import commit, read_current
@@ -107,7 +108,7 @@ def clean_tickets(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     With ``csv_dir`` the cleaned table is also exported as CSV with a header.
     """
     out_dir = out_dir or new_run_dir(spark, "cleaned-tickets")
-    cleaned = cleaning.clean_tickets(tables.tickets(spark, tables_dir))
+    cleaned = cleaning.clean_tickets(ensure_parallel(tables.tickets(spark, tables_dir)))
     written = _write_and_count(cleaned, out_dir, "cleaned tickets")
     if csv_dir:
         csv_export.write_csv(written, csv_dir)
@@ -117,14 +118,14 @@ def clean_tickets(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def rewrite_tickets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Descriptions lightly rewritten by the literal rules; every row kept; writes the table."""
     out_dir = out_dir or new_run_dir(spark, "rewritten-tickets")
-    rewritten = cleaning.rewrite_column(tables.tickets(spark, tables_dir), "description")
+    rewritten = cleaning.rewrite_column(ensure_parallel(tables.tickets(spark, tables_dir)), "description")
     written = _write_and_count(rewritten, out_dir, "rewritten tickets")
     return written.select("row_id", "ticket_key", "description")
 
 
 def rewrite_index_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The literal rewrite applied to the cleaned text the index stores."""
-    cleaned = cleaning.clean_tickets(tables.tickets(spark, tables_dir))
+    cleaned = cleaning.clean_tickets(ensure_parallel(tables.tickets(spark, tables_dir)))
     return cleaning.rewrite_column(cleaned, "cleaned_text", "rewritten").select(
         "row_id", "ticket_key", "rewritten"
     )
