@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticketlens.session import ship_package
+
 DEFAULT_MAX_BLOCK_BYTES = 64 * 1024 * 1024
 # Entries of one question-by-batch score matrix held at a time.
 _MAX_SCORE_ENTRIES = 4_000_000
@@ -166,6 +168,7 @@ def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_sche
     block at a time.  Returns None when no question has a valid vector.
     """
     spark = questions.sparkSession
+    ship_package(spark)
     selected = questions.select(
         F.col(query_id).cast("long").alias("query_id"), F.col(query_vec).alias("query_vec")
     ).where(valid_vector("query_vec", dim))

@@ -9,12 +9,13 @@ right-side truncation would.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.functions import prompts
 from ticketlens.functions.text import NON_WS, WS
+from ticketlens.session import ship_package
 
 DEFAULT_MAX_TOKENS = 512
 
@@ -58,6 +59,8 @@ class SentencePieceTokenizer:
 
         tok = self
 
+        ship_package(SparkSession.active())
+
         @F.pandas_udf(T.LongType())
         def n(texts: pd.Series) -> pd.Series:
             sp = tok._model()
@@ -73,6 +76,8 @@ class SentencePieceTokenizer:
 
         tok = self
 
+        ship_package(SparkSession.active())
+
         @F.pandas_udf(T.StringType())
         def cut(texts: pd.Series) -> pd.Series:
             sp = tok._model()

@@ -8,8 +8,10 @@ local-mode session without the setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,35 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
     return builder.getOrCreate()
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ticketlens`` importable by the Python workers of this application.
+
+    Column functions that run Python on the executors (embedding, generation,
+    token counts, the blocked search) refer to this package.  Workers import it
+    like any other module, so it is zipped once per application and added with
+    ``addPyFile``, as ``--py-files`` would; on a cluster where the package is
+    installed on every worker this is harmless.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="ticketlens-code-"), "ticketlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
@@ -126,6 +157,7 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 __all__ = [
     "build_session",
+    "ship_package",
     "shared_dir",
     "new_run_dir",
     "local_path",
