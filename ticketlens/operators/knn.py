@@ -154,7 +154,8 @@ def _block_arrays(table: pa.Table, dim: int):
 
 
 def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_schema: T.StructType, *,
-                    query_id: str, query_vec: str, dim: int, max_block_bytes: int, job: str) -> DataFrame | None:
+                    query_id: str, query_vec: str, dim: int, max_block_bytes: int, job: str,
+                    extra_bytes_per_question: int = 0) -> DataFrame | None:
     """Partial top-k rows of every question against ``scan``, question block by block.
 
     ``make_runner(ids, vecs)`` returns the ``mapInArrow`` function for one block
@@ -173,7 +174,7 @@ def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_sche
         F.col(query_id).cast("long").alias("query_id"), F.col(query_vec).alias("query_vec")
     ).where(valid_vector("query_vec", dim))
     n = questions.count()
-    per_block = max(1, max_block_bytes // (dim * 8))
+    per_block = max(1, max_block_bytes // (dim * 8 + extra_bytes_per_question))
     n_blocks = max(1, math.ceil(n / per_block))
     if n_blocks == 1:
         table = selected.toArrow()
@@ -352,7 +353,8 @@ def ivf_knn_search(
         return run
 
     partial = _blocked_search(questions, scan, make_runner, out_schema, query_id=query_id, query_vec=query_vec,
-                              dim=dim, max_block_bytes=max_block_bytes, job="ivf-search")
+                              dim=dim, max_block_bytes=max_block_bytes, job="ivf-search",
+                              extra_bytes_per_question=len(centroids))
     if partial is None:
         return _empty_hits(spark, item_col, payload_cols)
     return _final_rank(partial, k, item_col, payload_cols)

@@ -21,6 +21,7 @@ from ticketlens.operators import context as ctx
 from ticketlens.operators import tokens
 from ticketlens.operators.embed import HashingEmbedder
 from ticketlens.operators.generate import ExtractiveSummarizer, available_generator, generate_text
+from ticketlens.operators.joins import broadcast_bounded
 from ticketlens.plans import search_jobs
 from ticketlens.session import new_run_dir
 from ticketlens.sources import insight_log, tables
@@ -113,22 +114,30 @@ def render_prompt_executive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contexts.select("query_id", "context", prompts.render(prompts.EXECUTIVE_TEMPLATE).alias("prompt"))
 
 
-def preset_contexts(spark: SparkSession, tables_dir: str, questions: DataFrame | None = None) -> DataFrame:
+def preset_contexts(spark: SparkSession, tables_dir: str, questions: DataFrame | None = None,
+                    index: DataFrame | None = None, cleaned: DataFrame | None = None) -> DataFrame:
     """``query_id, query, preset, context``: each question's context by its own preset.
 
     One search (k = 10) and one lookup of cleaned ticket text serve both
     presets: the hits with their cleaned text are written once, so the ticket
-    table is scanned once whatever the mix of presets.
+    table is scanned once whatever the mix of presets.  ``index`` (the valid
+    stored vectors) and ``cleaned`` (``row_id, cleaned_text`` of the tickets
+    that clean to a non-empty text) may be passed in when they are already
+    stored, as a stream does for its micro-batches.
     """
     questions = questions if questions is not None else _questions(spark, tables_dir)
+    index = index if index is not None else search_jobs.stored_index(spark, tables_dir)
     hits = stage_hits(spark, search_jobs.knn.knn_search(
-        questions, search_jobs.stored_index(spark, tables_dir), EXECUTIVE_K,
-        item_col="vec_id", payload_cols=("row_id",),
-    ))
-    tickets = tables.tickets(spark, tables_dir)
-    fetched = stage_hits(spark, ctx.attach_cleaned_text(
-        hits, tickets, search_jobs.hit_bound(questions, EXECUTIVE_K)
+        questions, index, EXECUTIVE_K, item_col="vec_id", payload_cols=("row_id",),
     ))
+    bound = search_jobs.hit_bound(questions, EXECUTIVE_K)
+    if cleaned is None:
+        fetched = ctx.attach_cleaned_text(hits, tables.tickets(spark, tables_dir), bound)
+    else:
+        fetched = cleaned.select("row_id", "cleaned_text").join(broadcast_bounded(hits, bound), "row_id").select(
+            *hits.columns, "cleaned_text"
+        )
+    fetched = stage_hits(spark, fetched)
     basic_q = questions.where(F.col("preset") == "basic")
     exec_q = questions.where(F.col("preset") != "basic")
     basic_hits = fetched.where((F.col("rank") <= BASIC_K) & (F.col("cleaned_text") != ""))
@@ -210,9 +219,10 @@ def generate_insights_executive(spark: SparkSession, tables_dir: str, log_dir: s
     return answers
 
 
-def offline_answers(spark: SparkSession, tables_dir: str, questions: DataFrame | None = None) -> DataFrame:
+def offline_answers(spark: SparkSession, tables_dir: str, questions: DataFrame | None = None,
+                    index: DataFrame | None = None, cleaned: DataFrame | None = None) -> DataFrame:
     """``query_id, query, preset, context, insight`` with the extractive generator."""
-    contexts = preset_contexts(spark, tables_dir, questions)
+    contexts = preset_contexts(spark, tables_dir, questions, index, cleaned)
     return generate_text(contexts, "context", ExtractiveSummarizer(), "insight").select(
         "query_id", "query", "preset", "context", "insight"
     )
