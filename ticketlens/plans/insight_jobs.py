@@ -13,6 +13,8 @@ three ranks of the ten nearest.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -203,6 +205,7 @@ def generate_insights_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def generate_insights_executive(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """The whole executive job for every question, answers appended to the insight log."""
+    started = dt.datetime.now()
     log_dir = log_dir or new_run_dir(spark, "insight-log")
     questions = _questions(spark, tables_dir)
     contexts = context_executive(spark, tables_dir)
@@ -215,7 +218,7 @@ def generate_insights_executive(spark: SparkSession, tables_dir: str, log_dir: s
     staged_dir = f"{log_dir}/_answers"
     result.write.mode("overwrite").parquet(staged_dir)
     answers = spark.read.parquet(staged_dir)
-    insight_log.append_log(answers, f"{log_dir}/log")
+    insight_log.append_log(answers, f"{log_dir}/log", now=started)
     return answers
 
 
@@ -234,11 +237,12 @@ def generate_insights_offline(spark: SparkSession, tables_dir: str, log_dir: str
     The answers are written once and read back, so the log append and the
     returned rows share one computation.
     """
+    started = dt.datetime.now()
     log_dir = log_dir or new_run_dir(spark, "insight-log")
     staged_dir = f"{log_dir}/_answers"
     offline_answers(spark, tables_dir).write.mode("overwrite").parquet(staged_dir)
     answers = spark.read.parquet(staged_dir)
-    insight_log.append_log(answers, f"{log_dir}/log")
+    insight_log.append_log(answers, f"{log_dir}/log", now=started)
     return answers
 
 
