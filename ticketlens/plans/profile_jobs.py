@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions import text as tx
 from ticketlens.operators import cleaning, profile
+from ticketlens.operators.joins import ensure_parallel
 from ticketlens.sources import index_store, tables
 
 TEXT_COLUMNS = ["description", "resolution", "summary", "last_comment"]
@@ -24,7 +25,7 @@ def profile_text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets loaded, left after cleaning and left after preparing, in one pass."""
-    t = tables.tickets(spark, tables_dir)
+    t = ensure_parallel(tables.tickets(spark, tables_dir))
     return t.agg(
         F.count(F.lit(1)).cast("long").alias("loaded"),
         F.count_if(cleaning.cleaned_text_column() != "").cast("long").alias("cleaned"),
