@@ -36,8 +36,12 @@ def ensure_parallel(df: DataFrame) -> DataFrame:
     A small table stored as one file is read by one task; heavy per-row work
     (regular-expression chains, embedding) would then run on one core.  A
     large input already has more partitions than cores and is left as it is,
-    so no shuffle is added at scale.
+    so no shuffle is added at scale.  An input that already comes out of a
+    shuffle has the shuffle's parallelism and is left as it is too; its
+    partitions are not counted, since counting them would run the shuffle.
     """
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

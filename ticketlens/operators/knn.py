@@ -153,6 +153,18 @@ def _block_arrays(table: pa.Table, dim: int):
     return ids, _vectors(table.column("query_vec"), dim)
 
 
+def _one_slice_per_core(scan: DataFrame) -> DataFrame:
+    """The index scan in at most one partition per core.
+
+    Every scanning task sends ``k`` rows per question to the final merge, so
+    the merge's shuffle grows with partitions x questions x k.  A task streams
+    its slice of the index in Arrow batches whatever its size, so a partition
+    per core keeps every core busy and the shuffle as small as it can be.
+    ``coalesce`` never adds partitions, so a smaller input is left as it is.
+    """
+    return scan.coalesce(scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_schema: T.StructType, *,
                     query_id: str, query_vec: str, dim: int, max_block_bytes: int, job: str,
                     extra_bytes_per_question: int = 0) -> DataFrame | None:
@@ -170,6 +182,7 @@ def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_sche
     """
     spark = questions.sparkSession
     ship_package(spark)
+    scan = _one_slice_per_core(scan)
     selected = questions.select(
         F.col(query_id).cast("long").alias("query_id"), F.col(query_vec).alias("query_vec")
     ).where(valid_vector("query_vec", dim))
@@ -187,7 +200,7 @@ def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_sche
 
     staging = new_run_dir(spark, job)
     scan.write.parquet(f"{staging}/index")
-    stored_scan = spark.read.parquet(f"{staging}/index")
+    stored_scan = _one_slice_per_core(spark.read.parquet(f"{staging}/index"))
     (
         selected.repartitionByRange(n_blocks, "query_id")
         .withColumn("_block", F.spark_partition_id())
