@@ -151,14 +151,16 @@ def cleaned_versions(tickets: DataFrame) -> DataFrame:
 def merge_cleaned_batch(spark: SparkSession, table_root: str, batch: DataFrame, version: int) -> bool:
     """Upsert one batch of raw tickets into the by-key cleaned table.
 
-    Only each key's newest version is cleaned; a version that cleans to the
-    empty string stays as a tombstone so that it still hides older versions.
+    Every version is cleaned where it is read, before the reduction by key:
+    the regex chain then runs at the scan's parallelism, and the shuffle
+    carries the cleaned text and six small columns instead of the raw text
+    fields.  A version that cleans to the empty string stays as a tombstone so
+    that it still hides older versions; readers drop it.
     """
-    newest = versions.latest_versions(batch.select(*tables.TICKETS_SCHEMA.fieldNames()), "ticket_key")
-    incoming = cleaned_versions(newest)
+    incoming = versions.latest_versions(cleaned_versions(ensure_parallel(batch)), "ticket_key")
     current = read_current(spark, table_root)
     merged = incoming if current is None else versions.merge_latest(current, incoming)
-    return commit(spark, table_root, merged, version)
+    return commit(spark, table_root, merged.select(*CLEANED_BY_KEY), version)
 
 
 def read_cleaned_by_key(spark: SparkSession, table_root: str) -> DataFrame:
