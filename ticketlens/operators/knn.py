@@ -3,12 +3,13 @@
 Exact search (``knn_search``)
     The question vectors are the small side: they are counted, and shipped to
     the executors as a broadcast in blocks of at most ``max_block_bytes``.  The
-    index is never shuffled or collected: each task scans its own index
-    partition in Arrow batches, scores every question of the block against
-    every vector with one matrix product, and keeps a running top-k per
-    question.  Only ``k`` rows per question leave each task; a final
-    ``row_number`` window (planned with a partial ``WindowGroupLimit``) merges
-    them.  No pair rows are ever materialised.
+    index is never shuffled or collected: it is read in at most one slice per
+    core (a narrow ``coalesce``), and each task streams its slice in Arrow
+    batches, scores every question of the block against every vector with one
+    matrix product, and keeps a running top-k per question.  Only ``k`` rows
+    per question leave each task; a final ``row_number`` window (planned with
+    a partial ``WindowGroupLimit``) merges them.  No pair rows are ever
+    materialised.
 
     Candidates come from the matrix-product form of the distance with a small
     safety margin; each candidate's distance is then recomputed exactly as the
