@@ -33,7 +33,7 @@ class WhitespaceTokenizer:
 
     def truncate(self, c: Column, max_tokens: int) -> Column:
         if max_tokens <= 0:
-            return F.lit("")
+            return F.when(self.count(c) > 0, F.lit("")).otherwise(c)
         keep = rf"\A{WS}*(?:{NON_WS}+{WS}*){{0,{max_tokens - 1}}}{NON_WS}*"
         cut = F.regexp_extract(F.coalesce(c, F.lit("")), keep, 0)
         return F.when(self.count(c) > max_tokens, F.regexp_replace(cut, rf"{WS}+\z", "")).otherwise(c)
