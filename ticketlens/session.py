@@ -8,6 +8,7 @@ local-mode session without the setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -47,23 +48,25 @@ def ship_package(spark: SparkSession) -> None:
 
     Column functions that run Python on the executors (embedding, generation,
     token counts, the blocked search) refer to this package.  Workers import it
-    like any other module, so it is zipped once per application and added with
-    ``addPyFile``, as ``--py-files`` would; on a cluster where the package is
-    installed on every worker this is harmless.
+    like any other module, so it is zipped once per application into the
+    shared folder and added with ``addPyFile``, as ``--py-files`` would; on a
+    cluster where the package is installed on every worker this is harmless.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="ticketlens-code-"), "ticketlens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, dirs, files in os.walk(package_dir):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{new_run_dir(spark, 'code')}/ticketlens.zip"
+    write_bytes_file(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(app)
 
@@ -123,18 +126,23 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (commit pointers) through Hadoop's file system."""
+def write_bytes_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file through Hadoop's file system (any scheme), replacing it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = fs.create(jpath, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
 
 
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small marker file (commit pointers) through Hadoop's file system."""
+    write_bytes_file(spark, path, text.encode("utf-8"))
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Read a small marker file, or None when it is absent."""
     if not path_exists(spark, path):
@@ -163,6 +171,7 @@ __all__ = [
     "local_path",
     "path_exists",
     "is_directory",
+    "write_bytes_file",
     "write_text_file",
     "read_text_file",
 ]
