@@ -166,13 +166,23 @@ def _one_slice_per_core(scan: DataFrame) -> DataFrame:
     return scan.coalesce(scan.sparkSession.sparkContext.defaultParallelism)
 
 
+def _runner_and_scan(made, scan: DataFrame):
+    """A block's ``mapInArrow`` function and the index rows it reads."""
+    if isinstance(made, tuple):
+        runner, condition = made
+        return runner, scan.where(condition)
+    return made, scan
+
+
 def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_schema: T.StructType, *,
                     query_id: str, query_vec: str, dim: int, max_block_bytes: int, job: str,
-                    extra_bytes_per_question: int = 0) -> DataFrame | None:
+                    extra_bytes_per_question: int = 0, partition_col: str | None = None) -> DataFrame | None:
     """Partial top-k rows of every question against ``scan``, question block by block.
 
     ``make_runner(ids, vecs)`` returns the ``mapInArrow`` function for one block
-    of question vectors.  The questions are counted first (no vectors move).
+    of question vectors, or that function and a condition on the index rows
+    the block needs (with ``partition_col`` the index is stored partitioned by
+    that column, so the condition prunes whole folders).  The questions are counted first (no vectors move).
     When they fit in one block of ``max_block_bytes`` they are collected and
     broadcast once, and the result stays lazy.  Otherwise the index scan is
     written once to the shared folder (so it is computed once, not once per
@@ -195,12 +205,14 @@ def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_sche
         if table.num_rows == 0:
             return None
         ids, vecs = _block_arrays(table, dim)
-        return scan.mapInArrow(make_runner(ids, vecs), out_schema)
+        runner, block_scan = _runner_and_scan(make_runner(ids, vecs), scan)
+        return block_scan.mapInArrow(runner, out_schema)
 
     from ticketlens.session import new_run_dir, path_exists
 
     staging = new_run_dir(spark, job)
-    scan.write.parquet(f"{staging}/index")
+    writer = scan.write.partitionBy(partition_col) if partition_col else scan.write
+    writer.parquet(f"{staging}/index")
     stored_scan = _one_slice_per_core(spark.read.parquet(f"{staging}/index"))
     (
         selected.repartitionByRange(n_blocks, "query_id")
@@ -217,9 +229,8 @@ def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_sche
         if table.num_rows == 0:
             continue
         ids, vecs = _block_arrays(table, dim)
-        stored_scan.mapInArrow(make_runner(ids, vecs), out_schema).write.mode("append").parquet(
-            f"{staging}/partial"
-        )
+        runner, block_scan = _runner_and_scan(make_runner(ids, vecs), stored_scan)
+        block_scan.mapInArrow(runner, out_schema).write.mode("append").parquet(f"{staging}/partial")
         searched = True
     return spark.read.parquet(f"{staging}/partial") if searched else None
 
@@ -334,7 +345,8 @@ def ivf_knn_search(
 ) -> DataFrame:
     """Approximate k nearest rows: only the ``nprobe`` nearest lists are scored.
 
-    ``index`` must carry ``list_col`` from ``assign_lists``.  A question whose
+    ``index`` must carry ``list_col`` from ``assign_lists``; stored partitioned
+    by it, each question block reads only the lists its questions probe.  A question whose
     probed lists hold fewer than ``k`` vectors gets fewer hits.
     """
     spark = index.sparkSession
@@ -364,11 +376,13 @@ def ivf_knn_search(
             return _block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols,
                                  probe=q_probe, cluster_col=list_col)(batches)
 
-        return run
+        # Only the lists some question of the block probes are read.
+        probed = [int(x) for x in np.unique(nearest)]
+        return run, F.col(list_col).isin(probed)
 
     partial = _blocked_search(questions, scan, make_runner, out_schema, query_id=query_id, query_vec=query_vec,
                               dim=dim, max_block_bytes=max_block_bytes, job="ivf-search",
-                              extra_bytes_per_question=len(centroids))
+                              extra_bytes_per_question=len(centroids), partition_col=list_col)
     if partial is None:
         return _empty_hits(spark, item_col, payload_cols)
     return _final_rank(partial, k, item_col, payload_cols)

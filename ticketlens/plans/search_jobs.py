@@ -73,7 +73,10 @@ def approx_knn_search(spark: SparkSession, tables_dir: str, nprobe: int | None =
     index = stored_index(spark, tables_dir)
     centroids, model = knn.train_ivf(index, dim=index_store.CURRENT_DIM, n_lists=n_lists)
     out_dir = new_run_dir(spark, "ivf-index")
-    knn.assign_lists(index, model, dim=index_store.CURRENT_DIM).write.mode("overwrite").parquet(out_dir)
+    # Stored by list, so a search reads only the folders of the lists it probes.
+    knn.assign_lists(index, model, dim=index_store.CURRENT_DIM).write.mode("overwrite").partitionBy(
+        "list_id"
+    ).parquet(out_dir)
     tagged = spark.read.parquet(out_dir)
     probes = nprobe or max(8, len(centroids) // 4)
     return knn.ivf_knn_search(
