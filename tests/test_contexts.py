@@ -127,6 +127,7 @@ def test_offline_summary_and_insights(spark, tables_dir):
 
 
 def test_summary_examples():
+    # A made-up context for the test.
     text = "Camera offline again. Camera offline in store! Weather nice? Camera cable replaced. Camera offline again."
     assert extractive_summary(text) == summary(text)
     assert extractive_summary("") == "" and extractive_summary(None) == ""

@@ -90,6 +90,7 @@ def test_merge_in_batches_any_order_is_idempotent(spark, tables_dir, tmp_path):
 
 
 def test_merge_never_lets_older_win(spark):
+    # Made-up versions of two keys for the test.
     cols = "ticket_key string, updated_at long, row_id long, v string"
     target = spark.createDataFrame([("A", 5, 1, "new")], cols)
     late = spark.createDataFrame([("A", 3, 2, "old"), ("B", 1, 3, "b")], cols)
@@ -155,6 +156,7 @@ def test_insight_log_append(spark, tables_dir, tmp_path):
 
 def test_log_append_twice_keeps_both(spark, tmp_path):
     path = str(tmp_path / "log")
+    # A made-up answer with an empty insight for the test.
     answers = spark.createDataFrame([("q", "")], "query string, insight string")
     now = dt.datetime(2025, 1, 2, 3, 4, 5)
     insight_log.append_log(answers, path, now)
