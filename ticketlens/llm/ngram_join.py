@@ -20,11 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.components import connected_components
-from ticketlens.llm.text import as_bytes, hash_windows, hash_words, saved, text_key
+from ticketlens.llm.text import as_bytes, count_hashes, hash_windows, hash_words, saved, slot_of, spread_over, text_key
 from ticketlens.session import ship_package
 
-#: Slots of the table of n-gram counts that every task gets: 2 MB.  Slots shared by several n-grams only change the order, not the result.
-COUNT_BITS = 18
 #: Turns in which each n-gram offers one partner; then all pairs that are left are compared.
 TURNS = 4
 
@@ -39,27 +37,11 @@ def set_id(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
 
 
-def count_shingles(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
-    """Documents for each slot of n-gram hashes, over all documents."""
-
-    def count(batches):
-        total = np.zeros(2**COUNT_BITS, np.int64)
-        for batch in batches:
-            grams = [shingle_set(text, width) for text in as_bytes(batch.column(0))]
-            total += np.bincount((np.concatenate(grams) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total)) if grams else 0
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
-
-    rows = docs.select(text_col).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(2**COUNT_BITS, np.int64)
-    total[rows["slot"]] = rows["n"]
-    return total
-
-
 def shingle_prefixes(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
     """Each document's set id, set size and rarest n-grams; ``lanes`` tells over how many tasks an n-gram's rows are spread."""
-    counts = count_shingles(docs, text_col, width)
-    usual = max(10_000, 4 * int(counts.mean()))
+    # n-grams that share a slot of the counts only change the order, not the result.
+    counts = count_hashes(docs, text_col, lambda text: shingle_set(text, width))
+    usual = spread_over(counts)
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def rows(batches):
@@ -67,7 +49,7 @@ def shingle_prefixes(docs: DataFrame, id_col: str, text_col: str, width: int, pe
             sizes, ids, grams, lanes = [], [], [], []
             for text in as_bytes(batch.column("text")):
                 own = shingle_set(text, width)
-                n = shared.value[(own >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+                n = shared.value[slot_of(own)]
                 first = np.lexsort((own, n))[: len(own) - (percent * len(own) + 99) // 100 + 1] if len(own) else []
                 sizes.append(len(own))
                 ids.append(set_id(own))
@@ -114,7 +96,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Two documents link when 100 * intersection >= ``percent`` * union.  A text
     under ``width`` words is one n-gram; a document without words links with
     nothing.  Rows that repeat an id are judged by their own text.  A null id
-    is never the smallest, unless a group has no other.
+    is never the smallest, unless a group has no other.  ``text_key`` and
+    ``group`` (null without words) tell such rows and groups apart.
     """
     ship_package(docs.sparkSession)
     all_sets = shingle_prefixes(docs, id_col, text_col, width, percent)
@@ -150,11 +133,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             roots = connected_components(links)
 
     root = F.when(F.col("n") > 0, F.col("set_id"))
-    result = all_sets.select("id", "n", root.alias("root"))
+    result = all_sets.select("id", "text_key", "n", root.alias("group"))
     if roots is not None:
-        result = result.join(roots.select(F.col("node").alias("root"), F.col("root").alias("to")), "root", "left").select("id", "n", F.coalesce("to", "root").alias("root"))
-    smallest = result.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("smallest"), F.count("*").alias("members")).where("members > 1")
-    return result.join(smallest, "root", "left").select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"))
+        result = result.join(roots.withColumnRenamed("node", "group"), "group", "left").select("id", "text_key", "n", F.coalesce("root", "group").alias("group"))
+    smallest = result.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("smallest"), F.count("*").alias("members")).where("members > 1")
+    return result.join(smallest, "group", "left").select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"), "text_key", "group")
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without near copies: the row with the smallest id of each group stays, and every row without words."""
+    found = near_copies(docs, id_col, text_col)
+    first = found.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("at")).select("at.*")
+    kept = first.union(found.where("group IS NULL").select("doc_id", "text_key").distinct()).toDF("__id", "__key")
+    joined = docs.join(kept, docs[id_col].eqNullSafe(F.col("__id")) & (text_key(docs[text_col]) == F.col("__key")), "left_semi")
+    return joined.dropDuplicates([id_col, text_col])
 
 
 def shared_sets(docs: DataFrame, all_sets: DataFrame, members: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:

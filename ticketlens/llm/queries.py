@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from ticketlens.llm.line_dedup import drop_repeated_lines
 from ticketlens.llm.mixing import mix
 from ticketlens.llm.ngram_join import near_copies
+from ticketlens.llm.nn_descent import nearest
+from ticketlens.llm.passages import drop_repeated_passages
+from ticketlens.llm.quality import judge
 from ticketlens.llm.secrets import KINDS, find_secrets
 from ticketlens.llm.unigram import count_tokens, decode, encode
+from ticketlens.llm.wrappers import extract_main_text
 from ticketlens.sources.tables import read_table
 
 
@@ -65,3 +69,27 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     both = decode(encode(docs, piece_model()), piece_model())
     return both.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", (F.col("text") == F.col("decoded")).alias("same_text"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of each document's text, and whether it is worth keeping."""
+    found = judge(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "surprise", "lowest", "highest")
+
+
+def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page."""
+    found = extract_main_text(read_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors for every hundredth id."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 100 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words each document keeps once passages that start earlier elsewhere are gone."""
+    kept = drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

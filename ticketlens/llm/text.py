@@ -7,6 +7,8 @@ tab, form feed and carriage return.  ``bytes.split``, ``bytes.strip`` and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -17,6 +19,7 @@ from ticketlens.session import new_run_dir
 
 SPACES = " \t\n\x0b\f\r"
 MULTIPLIER = 0x9E3779B97F4A7C15
+COUNT_BITS = 18
 
 
 def as_bytes(column: pa.Array) -> list[bytes]:
@@ -47,6 +50,36 @@ def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def count_hashes(docs: DataFrame, text_col: str, hashes: Callable[[bytes], np.ndarray]) -> np.ndarray:
+    """How often each slot of 64-bit hashes occurs over all texts.
+
+    The table has a fixed size (2 MB), so every task can have it.  A slot's
+    count is never below that of a hash in it.
+    """
+
+    def count(batches):
+        total = np.zeros(2**COUNT_BITS, np.int64)
+        for batch in batches:
+            found = [hashes(text) for text in as_bytes(batch.column(0))]
+            total += np.bincount(slot_of(np.concatenate(found)), minlength=len(total)) if found else 0
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+    rows = docs.select(text_col).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(2**COUNT_BITS, np.int64)
+    total[rows["slot"]] = rows["n"]
+    return total
+
+
+def slot_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def spread_over(counts: np.ndarray) -> int:
+    """The count for which a hash gets one more task: far above what unrelated hashes in one slot add up to."""
+    return max(10_000, 4 * int(counts.mean()))
+
+
 def text_key(text: Column) -> Column:
     """Tells rows with one id but different texts apart; a null text has a key of its own."""
     return F.xxhash64(text)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -218,7 +219,7 @@ def with_column(docs: DataFrame, name: str, kind: str) -> str:
 
 def slices(batch: pa.RecordBatch, text_col: str, most: int = 16_000_000):
     """``batch`` in parts of about ``most`` bytes of text, one row at least."""
-    sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False))
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(batch):
         stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + most, "right")))
