@@ -23,6 +23,8 @@ from ticketlens.llm.components import connected_components
 from ticketlens.llm.text import as_bytes, count_hashes, hash_windows, hash_words, saved, slot_of, spread_over, text_key
 from ticketlens.session import ship_package
 
+#: Ranges of hashes in which each set's n-grams are counted.
+PARTS = 64
 #: Turns in which each n-gram offers one partner; then all pairs that are left are compared.
 TURNS = 4
 
@@ -46,22 +48,23 @@ def shingle_prefixes(docs: DataFrame, id_col: str, text_col: str, width: int, pe
 
     def rows(batches):
         for batch in batches:
-            sizes, ids, grams, lanes = [], [], [], []
+            sizes, ids, grams, lanes, parts = [], [], [], [], []
             for text in as_bytes(batch.column("text")):
                 own = shingle_set(text, width)
                 n = shared.value[slot_of(own)]
                 first = np.lexsort((own, n))[: len(own) - (percent * len(own) + 99) // 100 + 1] if len(own) else []
                 sizes.append(len(own))
                 ids.append(set_id(own))
+                parts.append(np.minimum(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=PARTS), 255).astype(np.uint8).tobytes())
                 grams.append(own[first].view(np.int64))
                 lanes.append((n[first] // usual + 1).astype(np.int32))
             ends = np.cumsum([0, *map(len, grams)], dtype=np.int32)
             lists = [pa.ListArray.from_arrays(ends, np.concatenate(x)) if x else pa.array([], pa.list_(kind)) for x, kind in ((grams, pa.int64()), (lanes, pa.int32()))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *lists], ["id", "text_key", "n", "set_id", "grams", "lanes"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *lists, pa.array(parts, pa.binary())], ["id", "text_key", "n", "set_id", "grams", "lanes", "parts"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
-    return saved(source.mapInArrow(rows, f"id {kind}, text_key long, n long, set_id long, grams array<long>, lanes array<int>"), "shingles")
+    return saved(source.mapInArrow(rows, f"id {kind}, text_key long, n long, set_id long, grams array<long>, lanes array<int>, parts binary"), "shingles")
 
 
 def may_match(a: str, b: str, percent: int) -> Column:
@@ -71,6 +74,20 @@ def may_match(a: str, b: str, percent: int) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (most * (100 + percent) >= (n + m) * percent)
 
 
+def likely_pairs(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Without the pairs ``a``, ``b`` whose counts by hash range already differ too much (suffix filter)."""
+
+    def check(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int64) for c in ("x", "y"))
+            total = batch.column("n").to_numpy() + batch.column("m").to_numpy()
+            least = -(-percent * total // (100 + percent))
+            yield batch.select(["a", "b"]).filter(pa.array(np.abs(x - y).sum(axis=1) <= total - 2 * least))
+
+    left, right = (parts.select(F.col("set_id").alias(k), F.col("parts").alias(v), F.col("n").alias(n)) for k, v, n in (("a", "x", "n"), ("b", "y", "m")))
+    return pairs.join(left, "a").join(right, "b").mapInArrow(check, "a long, b long")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs ``a``, ``b``, those whose sets are similar enough."""
 
@@ -79,11 +96,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             good = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                least = -(-percent * (len(x) + len(y)) // (100 + percent))
-                cuts = x[:: len(x) // 16 + 1]
-                parts = [np.diff(np.searchsorted(s, cuts), append=len(s)) for s in (x, y)]
-                apart = np.abs(parts[0] - parts[1]).sum()
-                good.append(len(x) + len(y) - apart >= 2 * least and len(np.intersect1d(x, y, assume_unique=True)) >= least)
+                good.append((100 + percent) * len(np.intersect1d(x, y, assume_unique=True)) >= percent * (len(x) + len(y)))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     left, right = (sets.select(F.col("set_id").alias(k), F.col("grams").alias(v)) for k, v in (("a", "x"), ("b", "y")))
@@ -110,6 +123,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         ) WHERE low != high OR lane IS NOT NULL""")
     members = saved(spread, "shared-shingles")
     sets = shared_sets(docs, all_sets, members, id_col, text_col, width)
+    parts = saved(all_sets.select("set_id", "n", "parts").join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "parts")
 
     roots = links = tried = None
     for turn in range(TURNS + 1):
@@ -124,7 +138,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             x = x.join(open_grams.select("gram"), "gram", "left_semi")
             pairs = x.join(x.withColumnRenamed("x", "y"), "gram").where(F.col("x.root") < F.col("y.root")).where(may_match("x", "y", percent)).select("x.set_id", F.col("y.set_id").alias("other"))
         pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
-        pairs = saved(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        pairs = saved(likely_pairs(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), parts, percent), "pairs")
         if pairs.isEmpty():
             continue
         found = saved(similar_pairs(pairs, sets, percent), "similar")

@@ -89,4 +89,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read again: computed once, and no longer tied to its executors."""
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
+    # The shuffle files behind what is written now go when the driver's garbage does.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
