@@ -122,10 +122,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             SELECT *, min(set_id) OVER w AS low, max(set_id) OVER w AS high FROM shingle_rows WINDOW w AS (PARTITION BY gram, lane)
         ) WHERE low != high OR lane IS NOT NULL""")
     members = saved(spread, "shared-shingles")
-    sets = shared_sets(docs, all_sets, members, id_col, text_col, width)
     parts = saved(all_sets.select("set_id", "n", "parts").join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "parts")
 
-    roots = links = tried = None
+    roots = links = tried = sets = None
     for turn in range(TURNS + 1):
         labelled = members.withColumn("root", F.col("set_id")) if roots is None else members.join(roots, members.set_id == roots.node, "left").select(members["*"], F.coalesce("root", "set_id").alias("root"))
         partner = F.min_by(F.struct("set_id", "n", "pos", "root"), F.xxhash64(F.lit(turn), "set_id"))
@@ -141,6 +140,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         pairs = saved(likely_pairs(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), parts, percent), "pairs")
         if pairs.isEmpty():
             continue
+        # Whole sets are fetched only for what is left, which is few documents after the first turn.
+        wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+        fetched = shared_sets(docs, all_sets, wanted if sets is None else wanted.join(sets, "set_id", "left_anti"), id_col, text_col, width)
+        sets = fetched if sets is None else sets.union(fetched)
         found = saved(similar_pairs(pairs, sets, percent), "similar")
         tried, links = (pairs, found) if tried is None else (tried.union(pairs), links.union(found))
         if not found.isEmpty():
@@ -163,9 +166,9 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return joined.dropDuplicates([id_col, text_col])
 
 
-def shared_sets(docs: DataFrame, all_sets: DataFrame, members: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """The whole set of each set id in ``members``, from one document that has it."""
-    wanted = all_sets.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("id", "text_key")).alias("at"))
+def shared_sets(docs: DataFrame, all_sets: DataFrame, set_ids: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
+    """The whole set of each of ``set_ids``, from one document that has it."""
+    wanted = saved(all_sets.join(set_ids, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("id", "text_key")).alias("at")), "wanted")
 
     def rows(batches):
         for batch in batches:
