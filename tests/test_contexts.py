@@ -13,17 +13,8 @@ from ticketlens.plans import insight_jobs
 FALLBACK = ctx.FALLBACK_CONTEXT
 
 
-def _cleaned(tables_dir):
-    out = {}
-    for r in B.read(tables_dir, "tickets"):
-        text = R.clean(R.narrative(r["summary"], r["description"], r["last_comment"]))
-        if text:
-            out[r["row_id"]] = text
-    return out
-
-
-def _basic(tables_dir):
-    cleaned = _cleaned(tables_dir)
+def _basic(spark, tables_dir):
+    cleaned = R.cleaned_texts(spark, tables_dir)
     hits = B.stored_search(tables_dir, 3)
     out = {}
     for r in B.read(tables_dir, "questions"):
@@ -32,12 +23,12 @@ def _basic(tables_dir):
     return out
 
 
-def _executive(tables_dir):
-    cleaned = _cleaned(tables_dir)
+def _executive(spark, tables_dir):
+    cleaned = R.cleaned_texts(spark, tables_dir, normalized=True)
     hits = B.stored_search(tables_dir, 10)
     out = {}
     for r in B.read(tables_dir, "questions"):
-        found = [R.norm(cleaned[row_id]) for _, row_id, _ in hits.get(r["query_id"], []) if row_id in cleaned]
+        found = [cleaned[row_id] for _, row_id, _ in hits.get(r["query_id"], []) if row_id in cleaned]
         symbol = [t for t in found if R.symbol_only(t)]
         few = [t for t in found if not R.symbol_only(t) and R.ascii_letters(t) < 10]
         kept = [t for t in found if not R.symbol_only(t) and R.ascii_letters(t) >= 10]
@@ -78,11 +69,11 @@ def summary(context):
 
 def test_context_basic(spark, tables_dir):
     got = {r["query_id"]: (r["hits_used"], r["context"]) for r in insight_jobs.context_basic(spark, tables_dir).collect()}
-    assert got == _basic(tables_dir)
+    assert got == _basic(spark, tables_dir)
 
 
 def test_context_executive_and_audit(spark, tables_dir):
-    want = _executive(tables_dir)
+    want = _executive(spark, tables_dir)
     got = {r["query_id"]: r.asDict() for r in insight_jobs.context_executive(spark, tables_dir).collect()}
     assert set(got) == set(want)
     for q, w in want.items():
@@ -96,7 +87,7 @@ def test_context_executive_and_audit(spark, tables_dir):
 
 
 def test_fallback_and_preview(spark, tables_dir):
-    basic = _basic(tables_dir)
+    basic = _basic(spark, tables_dir)
     fb = {r["query_id"]: (r["used_fallback"], r["context"]) for r in insight_jobs.context_fallback(spark, tables_dir).collect()}
     for q, (_, context) in basic.items():
         short = len(context.strip()) < 100
@@ -112,10 +103,10 @@ def test_fallback_threshold(spark):
 
 
 def test_offline_summary_and_insights(spark, tables_dir):
-    basic = _basic(tables_dir)
+    basic = _basic(spark, tables_dir)
     got = {r["query_id"]: r["summary"] for r in insight_jobs.offline_summary(spark, tables_dir).collect()}
     assert got == {q: summary(c) for q, (_, c) in basic.items()}
-    executive = _executive(tables_dir)
+    executive = _executive(spark, tables_dir)
     answers = {r["query_id"]: r for r in insight_jobs.generate_insights_offline(spark, tables_dir).collect()}
     questions = B.read(tables_dir, "questions")
     assert set(answers) == {r["query_id"] for r in questions}
@@ -132,3 +123,25 @@ def test_summary_examples():
     assert extractive_summary(text) == summary(text)
     assert extractive_summary("") == "" and extractive_summary(None) == ""
     assert extractive_summary("a. b. c.") == "a. b. c."
+
+
+def test_knowledge_base_answers_come_from_the_context(spark, small_dir):
+    for r in insight_jobs.generate_kb_answers(spark, small_dir).collect():
+        assert r["insight"] == summary(r["context"])
+
+
+class Shouting:
+    """A made-up generator for the test."""
+
+    name = "shouting"
+
+    def cache_key(self):
+        return ("shouting",)
+
+    def load(self):
+        return lambda texts: [(t or "").upper() for t in texts]
+
+
+def test_a_caller_can_pass_a_generator(spark, small_dir):
+    for r in insight_jobs.generate_kb_answers(spark, small_dir, Shouting()).collect():
+        assert (r["insight"], r["generator"]) == (r["context"].upper(), "shouting")

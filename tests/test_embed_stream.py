@@ -43,13 +43,8 @@ def test_offline_embeddings(spark, tables_dir):
 
 
 def test_offline_ticket_index_and_search(spark, tables_dir):
-    cleaned = {}
-    keys = {}
-    for r in B.read(tables_dir, "tickets"):
-        text = R.clean(R.narrative(r["summary"], r["description"], r["last_comment"]))
-        if text:
-            cleaned[r["row_id"]] = text
-            keys[r["row_id"]] = r["ticket_key"]
+    cleaned = R.cleaned_texts(spark, tables_dir)
+    keys = {r["row_id"]: r["ticket_key"] for r in B.read(tables_dir, "tickets")}
     index = {r["row_id"]: np.asarray(r["embedding"], np.float32)
              for r in search_jobs.embed_tickets_offline(spark, tables_dir).collect()}
     assert set(index) == set(cleaned)

@@ -124,3 +124,28 @@ def test_mismatched_embedder_is_rejected():
         knn.check_compatible("enc-a384-v2", 384, "other-model", 384)
     with pytest.raises(knn.IndexMismatchError):
         knn.check_compatible("enc-a384-v2", 384, "enc-a384-v2", 383)
+
+
+def test_a_missing_number_costs_no_other_vector(spark):
+    """Vectors with a NaN or an infinite value are the farthest; thousands of equal ones stay in id order."""
+    rows = [(i, [float(i % 7), 1.0]) for i in range(50)] + [(50, [float("nan"), 1.0]), (51, [float("inf"), 0.0])]
+    rows += [(i, [90.0, 1.0]) for i in range(100, 4100)]
+    index = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    questions = spark.createDataFrame([(1, [0.0, 1.0]), (2, [90.0, 1.0])], "query_id long, query_vec array<float>")
+    got = knn.knn_search(questions, index, 6, item_col="vec_id", payload_cols=(), dim=2).collect()
+    hits = {q: [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] for q in (1, 2)}
+    assert hits == {1: [0, 7, 14, 21, 28, 35], 2: [100, 101, 102, 103, 104, 105]}
+
+
+def test_stored_index_is_built_once_and_rejects_other_embedders(spark, small_dir, tmp_path):
+    index_dir, out = str(tmp_path / "index"), str(tmp_path / "out")
+    search_jobs.build_ticket_index(spark, small_dir, index_dir)
+    good = spark.read.parquet(index_dir).select("embedding").first()[0]
+    questions = spark.createDataFrame(
+        [(1, "offline-md5-384", good), (2, "another", good), (3, "offline-md5-384", good[:-1]), (4, "offline-md5-384", [float("nan"), *good[1:]]),
+         (5, "offline-md5-384", None)], "question_id long, model string, embedding array<float>")
+    first = search_jobs.search_ticket_index(spark, index_dir, questions, out).collect()
+    again = search_jobs.search_ticket_index(spark, index_dir, questions, out).collect()
+    assert sorted(first) == sorted(again) and len(first) == 10 and {r["question_id"] for r in first} == {1}
+    rejected = {r["question_id"]: r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert rejected == {2: "model", 3: "dimension", 4: "value", 5: "dimension"}

@@ -12,6 +12,7 @@ import pytest
 import bruteforce as B
 import pyrules as R
 from ticketlens.operators import versions
+from ticketlens.operators import profile
 from ticketlens.plans import insight_jobs, profile_jobs, ticket_jobs
 from ticketlens.sources import insight_log
 
@@ -31,7 +32,7 @@ def test_profiles(spark, tables_dir):
     for c, v in lengths.items():
         assert v == pytest.approx(sum(len(r[c] or "") for r in rows) / len(rows), rel=1e-12)
     counts = profile_jobs.ticket_counts(spark, tables_dir).collect()[0]
-    cleaned = sum(1 for r in rows if R.clean(R.narrative(r["summary"], r["description"], r["last_comment"])))
+    cleaned = len(R.cleaned_texts(spark, tables_dir))
     assert (counts["loaded"], counts["cleaned"], counts["prepared"]) == (
         len(rows), cleaned, sum(1 for r in rows if R.has_non_space(R.labeled(r))))
     preview = [r["row_id"] for r in profile_jobs.preview_tickets(spark, tables_dir).collect()]
@@ -69,8 +70,9 @@ def test_latest_versions_and_merge(spark, tables_dir):
     assert got == want
     merged = {r["ticket_key"]: r.asDict() for r in ticket_jobs.merge_cleaned_tickets(spark, tables_dir).collect()}
     expected = {}
+    cleaned = R.cleaned_texts(spark, tables_dir)
     for key, r in want.items():
-        text = R.clean(R.narrative(r["summary"], r["description"], r["last_comment"]))
+        text = cleaned.get(r["row_id"])
         if text:
             expected[key] = dict(ticket_key=key, row_id=r["row_id"], updated_at=r["updated_at"],
                                  store_number=r["store_number"], status=r["status"], priority=r["priority"],
@@ -163,3 +165,9 @@ def test_log_append_twice_keeps_both(spark, tmp_path):
     insight_log.append_log(answers, path, now)
     got = insight_log.read_log(spark, path).collect()
     assert [tuple(r) for r in got] == [("2025-01-02 03:04:05", "q", "")] * 2
+
+
+def test_versions_a_microsecond_apart_are_distinct(spark):
+    df = spark.sql("""SELECT 'CAM-1' AS ticket_key, id AS row_id, timestamp_ntz'2024-05-01 10:00:00' + make_dt_interval(0, 0, 0, id / 1000000) AS updated_at
+                      FROM range(2)""")
+    assert profile.key_conflicts(df).collect()[0]["distinct_versions"] == 2

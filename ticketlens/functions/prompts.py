@@ -1,8 +1,8 @@
 """Prompt templates and their rendering as column expressions.
 
 A template is text with a ``{context}`` slot and, optionally, a ``{query}``
-slot.  The retrieved context comes first and the instructions after it, as in
-the original prompts; ``operators.tokens`` keeps the instructions whole when a
+slot.  The retrieved context comes first and the instructions after it;
+``operators.tokens`` keeps the instructions whole when a
 prompt has to be cut to the generator's input limit.
 """
 
@@ -13,22 +13,17 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Analytical prompt for the basic job: drivers of time to resolve, patterns, root causes.
+# For the basic job: why repairs take as long as they do.
 ANALYTICAL_TEMPLATE = (
-    "Incident records from store maintenance tickets: {context}\n\n"
-    "Describe which factors drive the mean time to resolve these incidents, and summarise the "
-    "recurring patterns and likely root causes. Keep an analytical tone."
+    "Tickets on equipment repairs:\n{context}\n\n"
+    "Question: what makes some of these repairs slow, and what do the slow ones have in common?"
 )
 
-# Executive prompt: findings, root causes and two or three recommendations.
+# For the executive job: a briefing that ends in actions.
 EXECUTIVE_TEMPLATE = (
-    "You are an analyst preparing a summary of camera and equipment incidents from store "
-    "maintenance tickets. The ticket details follow:\n{context}\n\n"
-    "Write a short executive summary in three parts:\n\n"
-    "Findings: the main problems that recur across the tickets.\n"
-    "Root causes: the likely underlying causes, such as hardware, network or vendor coordination.\n"
-    "Recommendations: two or three concise actions that would prevent future incidents.\n\n"
-    "Use clear, professional English suitable for a weekly operations report."
+    "Repair tickets, the most relevant first:\n{context}\n\n"
+    "Brief the head of operations on them in one paragraph. Say what keeps failing and why, "
+    "then name two or three measures that would stop it."
 )
 
 TEMPLATES = {"basic": ANALYTICAL_TEMPLATE, "executive": EXECUTIVE_TEMPLATE}

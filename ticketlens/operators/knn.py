@@ -40,6 +40,8 @@ from ticketlens.session import ship_package
 DEFAULT_MAX_BLOCK_BYTES = 64 * 1024 * 1024
 # Entries of one question-by-batch score matrix held at a time.
 _MAX_SCORE_ENTRIES = 4_000_000
+# Candidates rescored at once: 50 MB for each array of 384 doubles.
+_MAX_RESCORED = 16_384
 
 
 class IndexMismatchError(ValueError):
@@ -110,34 +112,32 @@ def _block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols, probe=
             )
             xn = np.einsum("ij,ij->i", x, x)
             step = max(1, _MAX_SCORE_ENTRIES // max(1, len(ids)))
-            cand_q, cand_x = [], []
             for lo in range(0, len(q_ids), step):
                 hi = min(lo + step, len(q_ids))
                 approx = qn[lo:hi, None] + xn[None, :] - 2.0 * (q_vecs[lo:hi] @ x.T)
                 if probe is not None:
                     allowed = probe[lo:hi][:, clusters]
                     approx = np.where(allowed, approx, np.inf)
+                # A vector with a NaN is farther than any other, and so is one at an infinite distance.
+                approx = np.where(np.isfinite(approx), approx, np.inf)
                 kk = min(k, approx.shape[1])
                 kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-                margin = 1e-9 * (1.0 + qn[lo:hi] + xn.max())
+                margin = 1e-9 * (1.0 + qn[lo:hi] + xn[np.isfinite(xn)].max(initial=0.0))
                 mask = approx <= (kth + margin)[:, None]
                 if probe is not None:
                     mask &= np.isfinite(approx)
                 qi, xi = np.nonzero(mask)
-                cand_q.append(qi + lo)
-                cand_x.append(xi)
-            qi = np.concatenate(cand_q)
-            xi = np.concatenate(cand_x)
-            if len(qi) == 0:
-                continue
-            d = sequential_sq_dist(q_vecs[qi], x[xi])
-            all_qi = np.r_[keep_qi, qi]
-            all_d = np.r_[keep_d, d]
-            all_id = np.r_[keep_id, ids[xi]]
-            sel = _top_k_rows(all_qi, all_d, all_id, k)
-            keep_qi, keep_d, keep_id = all_qi[sel], all_d[sel], all_id[sel]
-            for c in payload_cols:
-                keep_payload[c] = np.r_[keep_payload[c], payload[c][xi]][sel]
+                # Candidates become whole vectors here, so no more than a bounded number at once.
+                for a in range(0, len(qi), _MAX_RESCORED):
+                    part_q, part_x = qi[a:a + _MAX_RESCORED] + lo, xi[a:a + _MAX_RESCORED]
+                    d = sequential_sq_dist(q_vecs[part_q], x[part_x])
+                    all_qi = np.r_[keep_qi, part_q]
+                    all_d = np.r_[keep_d, d]
+                    all_id = np.r_[keep_id, ids[part_x]]
+                    sel = _top_k_rows(all_qi, all_d, all_id, k)
+                    keep_qi, keep_d, keep_id = all_qi[sel], all_d[sel], all_id[sel]
+                    for c in payload_cols:
+                        keep_payload[c] = np.r_[keep_payload[c], payload[c][part_x]][sel]
         columns = {
             "query_id": pa.array(q_ids[keep_qi], pa.int64()),
             item_col: pa.array(keep_id, pa.int64()),

@@ -95,6 +95,13 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: str = "row_id") -> DataFra
     return df.orderBy(order_by).limit(n)
 
 
+# JSON writes milliseconds by default, which would make close versions equal.
+MICROSECONDS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def key_conflicts(df: DataFrame, key: str = "ticket_key", id_col: str = "row_id",
                   time_col: str = "updated_at") -> DataFrame:
     """Keys on two or more rows: ``rows``, ``distinct_versions`` (ignoring ``id_col``) and time range.
@@ -105,7 +112,7 @@ def key_conflicts(df: DataFrame, key: str = "ticket_key", id_col: str = "row_id"
     carried by a large share of the rows does not gather them in one task.
     """
     content = [c for c in df.columns if c != id_col]
-    versions = df.groupBy(key, F.sha2(F.to_json(F.struct(*content)), 256).alias("_v")).agg(
+    versions = df.groupBy(key, F.sha2(F.to_json(F.struct(*content), MICROSECONDS), 256).alias("_v")).agg(
         F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi")
     )
     return (

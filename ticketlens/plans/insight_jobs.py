@@ -22,7 +22,7 @@ from ticketlens.functions import prompts
 from ticketlens.operators import context as ctx
 from ticketlens.operators import tokens
 from ticketlens.operators.embed import HashingEmbedder
-from ticketlens.operators.generate import ExtractiveSummarizer, available_generator, generate_text
+from ticketlens.operators.generate import ExtractiveSummarizer, generate_text
 from ticketlens.operators.joins import broadcast_bounded
 from ticketlens.plans import search_jobs
 from ticketlens.session import new_run_dir
@@ -30,8 +30,6 @@ from ticketlens.sources import insight_log, tables
 
 BASIC_K = 3
 EXECUTIVE_K = 10
-BASIC_ANSWER = dict(max_length=400, num_beams=1)
-EXECUTIVE_ANSWER = dict(max_length=700, num_beams=4)
 
 
 def _questions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,6 +149,8 @@ def preset_contexts(spark: SparkSession, tables_dir: str, questions: DataFrame |
 def truncate_prompt_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each question's prompt by preset, cut to the generator's 512-token input limit.
 
+    ``token_count`` is the length of the whole prompt, before any cut.
+
     Executive prompts keep their instructions: the context is cut to the
     budget the template leaves.  Basic prompts are cut as a whole, from the right.
     """
@@ -161,67 +161,15 @@ def truncate_prompt_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     basic = tokens.truncate_tokens(basic, "prompt", tok).select("query_id", "preset", "token_count", "truncated",
                                                                 "prompt")
+    whole = tok.count(prompts.render(prompts.EXECUTIVE_TEMPLATE))
     executive = tokens.render_within_budget(
-        contexts.where(F.col("preset") != "basic"), prompts.EXECUTIVE_TEMPLATE, tokenizer=tok
-    ).withColumn("token_count", tok.count(F.col("prompt")))
+        contexts.where(F.col("preset") != "basic").withColumn("token_count", whole), prompts.EXECUTIVE_TEMPLATE,
+        tokenizer=tok
+    )
     executive = executive.select("query_id", "preset", "token_count", "truncated", "prompt")
     return basic.unionByName(executive)
 
 
-def _answers(prompts_df: DataFrame, generator) -> DataFrame:
-    return generate_text(prompts_df, "prompt", generator, "answer").withColumn(
-        "generator", F.lit(generator.name)
-    )
-
-
-def generate_answers_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An analytical answer per basic prompt (400 tokens, default decoding)."""
-    rendered = render_prompt_basic(spark, tables_dir)
-    return _answers(rendered, available_generator(**BASIC_ANSWER)).select(
-        "query_id", "prompt", "answer", "generator"
-    )
-
-
-def generate_answers_executive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An executive summary per prompt (700 tokens, four beams), prompts cut to the input limit."""
-    contexts = context_executive(spark, tables_dir)
-    rendered = tokens.render_within_budget(contexts, prompts.EXECUTIVE_TEMPLATE)
-    return _answers(rendered, available_generator(**EXECUTIVE_ANSWER)).select(
-        "query_id", "prompt", "answer", "generator"
-    )
-
-
-def generate_insights_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole basic job for every question: search, context, prompt, one answer each."""
-    questions = _questions(spark, tables_dir)
-    hits = search_jobs.search_stored(spark, tables_dir, BASIC_K)
-    contexts = basic_contexts(questions, hits, tables.tickets(spark, tables_dir))
-    rendered = contexts.withColumn("prompt", prompts.render(prompts.ANALYTICAL_TEMPLATE))
-    answered = _answers(rendered, available_generator(**BASIC_ANSWER))
-    return questions.select("query_id", "query").join(answered, "query_id").select(
-        "query_id", "query", "context", "prompt", F.col("answer").alias("insight"), "generator"
-    )
-
-
-def generate_insights_executive(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    """The whole executive job for every question, answers appended to the insight log."""
-    started = dt.datetime.now()
-    log_dir = log_dir or new_run_dir(spark, "insight-log")
-    questions = _questions(spark, tables_dir)
-    contexts = context_executive(spark, tables_dir)
-    rendered = tokens.render_within_budget(contexts, prompts.EXECUTIVE_TEMPLATE)
-    answered = _answers(rendered, available_generator(**EXECUTIVE_ANSWER))
-    result = questions.select("query_id", "query").join(answered, "query_id").select(
-        "query_id", "query", "context", "used_fallback", "prompt", "truncated",
-        F.col("answer").alias("insight"), "generator",
-    )
-    staged_dir = f"{log_dir}/_answers"
-    result.write.mode("overwrite").parquet(staged_dir)
-    answers = spark.read.parquet(staged_dir)
-    insight_log.append_log(answers, f"{log_dir}/log", now=started)
-    return answers
-
-
 def offline_answers(spark: SparkSession, tables_dir: str, questions: DataFrame | None = None,
                     index: DataFrame | None = None, cleaned: DataFrame | None = None) -> DataFrame:
     """``query_id, query, preset, context, insight`` with the extractive generator."""
@@ -286,17 +234,15 @@ def kb_context_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kb_contexts(spark, tables_dir)
 
 
-def generate_kb_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole knowledge-base job: index, search, context, analytical prompt, one answer each."""
-    contexts = kb_contexts(spark, tables_dir)
-    rendered = contexts.withColumn("prompt", prompts.render(prompts.ANALYTICAL_TEMPLATE))
-    answered = _answers(rendered, available_generator(**BASIC_ANSWER))
+def generate_kb_answers(spark: SparkSession, tables_dir: str, generator=None) -> DataFrame:
+    """The whole knowledge-base job: index, search, context, and one answer drawn from each context."""
+    generator = generator or ExtractiveSummarizer()
+    answered = generate_text(kb_contexts(spark, tables_dir), "context", generator, "insight")
     return _questions(spark, tables_dir).select("query_id", "query").join(answered, "query_id").select(
-        "query_id", "query", "context", "prompt", F.col("answer").alias("insight"), "generator"
+        "query_id", "query", "context", "insight", F.lit(generator.name).alias("generator")
     )
 
 
-
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what the log readers above return; the tests compare each job with it.
 _SQL_LOG_TIME = (

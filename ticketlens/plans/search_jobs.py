@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators import cleaning, knn
 from ticketlens.operators.context import fetch_hits as attach_ticket_text
-from ticketlens.operators.embed import HashingEmbedder, available_model_embedder, embed_text
+from ticketlens.operators.embed import HashingEmbedder, embed_text
 from ticketlens.operators.joins import broadcast_bounded, ensure_parallel
 from ticketlens.session import new_run_dir
 from ticketlens.sources import index_store, tables
@@ -79,10 +79,19 @@ def approx_knn_search(spark: SparkSession, tables_dir: str, nprobe: int | None =
     ).parquet(out_dir)
     tagged = spark.read.parquet(out_dir)
     probes = nprobe or max(8, len(centroids) // 4)
-    return knn.ivf_knn_search(
-        tables.questions(spark, tables_dir), tagged, 10, centroids=centroids, nprobe=probes,
+    questions = tables.questions(spark, tables_dir)
+    found = knn.ivf_knn_search(
+        questions, tagged, 10, centroids=centroids, nprobe=probes,
         item_col="vec_id", payload_cols=("row_id",), dim=index_store.CURRENT_DIM,
     ).select(*HIT_COLUMNS)
+    found.write.parquet(f"{out_dir}-hits")
+    found = spark.read.parquet(f"{out_dir}-hits")
+    # Questions whose lists held too few vectors are searched exactly.
+    full = found.groupBy("query_id").count().where(F.col("count") >= 10).select("query_id")
+    short = questions.join(full, "query_id", "left_anti")
+    exact = knn.knn_search(short, tagged, 10, item_col="vec_id", payload_cols=("row_id",),
+                           dim=index_store.CURRENT_DIM).select(*HIT_COLUMNS)
+    return found.join(full, "query_id", "left_semi").select(*HIT_COLUMNS).unionByName(exact)
 
 
 def fetch_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,18 +117,6 @@ def embed_tickets_offline(spark: SparkSession, tables_dir: str, out_dir: str | N
     return build_ticket_index(spark, tables_dir, out_dir).select("row_id", "embedding")
 
 
-def embed_tickets_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The ticket index built with the neural sentence embedder when installed.
-
-    Falls back to the offline embedder where the model library is missing;
-    the ``model`` column names the embedder used.
-    """
-    out_dir = out_dir or new_run_dir(spark, "ticket-index-model")
-    embedder = available_model_embedder()
-    built = build_ticket_index(spark, tables_dir, out_dir, embedder)
-    return built.select("row_id", F.lit(embedder.name).alias("model"), "embedding")
-
-
 def build_kb_index(spark: SparkSession, tables_dir: str, out_dir: str, embedder=None) -> DataFrame:
     """Embed every knowledge-base document as it is (null as empty) and write the index."""
     embedder = embedder or HashingEmbedder()
@@ -185,6 +182,55 @@ def kb_search_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reject_questions(questions: DataFrame, model: str, dim: int) -> DataFrame:
+    """``questions`` with ``reason``: why an index of this embedder and dimension can't answer them, or null."""
+    value = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return questions.withColumn(
+        "reason",
+        F.when(F.col("model") != model, "model")
+        .when(F.col("embedding").isNull() | (F.size("embedding") != dim), "dimension")
+        .when(value, "value"),
+    )
+
+
+def search_ticket_index(spark: SparkSession, index_dir: str, questions: DataFrame, out_dir: str,
+                        k: int = 10) -> DataFrame:
+    """The k nearest tickets of a stored index for questions that are already embedded.
+
+    Questions of another embedder or dimension, or with a missing or
+    non-finite value, are written to ``out_dir/quarantine`` with the reason.
+    """
+    index, meta = index_store.load_index(spark, index_dir)
+    judged = reject_questions(questions, meta.model, meta.dim)
+    judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    asked = judged.where(F.col("reason").isNull()).select(F.col("question_id").alias("query_id"),
+                                                          F.col("embedding").alias("query_vec"))
+    hits = knn.knn_search(asked, index, k, item_col="row_id", payload_cols=(), dim=meta.dim)
+    payload = index.select("row_id", "ticket_key", "cleaned_text")
+    return payload.join(broadcast_bounded(hits, hit_bound(asked, k)), "row_id").select(
+        F.col("query_id").alias("question_id"), "rank", "row_id", "distance", "ticket_key", "cleaned_text"
+    )
+
+
+def stored_index_search_offline(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Ten nearest tickets for questions embedded elsewhere, from an index that is built only if none is given."""
+    out_dir = new_run_dir(spark, "index-search")
+    if index_dir is None:
+        index_dir = f"{out_dir}/index"
+        build_ticket_index(spark, tables_dir, index_dir)
+    return search_ticket_index(spark, index_dir, tables.read_table(spark, tables_dir, "question_vectors"), out_dir)
+
+
+def kb_index_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors, dimension and documents without text of the knowledge-base index."""
+    index_dir = new_run_dir(spark, "kb-index-offline")
+    build_kb_index(spark, tables_dir, index_dir, HashingEmbedder())
+    return spark.read.parquet(index_dir).agg(
+        F.count("embedding").alias("vectors"), F.max(F.size("embedding")).alias("dimension"),
+        F.count_if(F.col("text").isNull()).alias("documents_without_text"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what the stored-index jobs above return; the tests compare each job with it.
 VALIDATE_TICKET_INDEX_SQL = """
