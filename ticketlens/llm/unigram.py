@@ -217,7 +217,7 @@ def with_column(docs: DataFrame, name: str, kind: str) -> str:
     return ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema), f"`{name}` {kind}"])
 
 
-def slices(batch: pa.RecordBatch, text_col: str, most: int = 16_000_000):
+def slices(batch: pa.RecordBatch, text_col: str, most: int = 8_000_000):
     """``batch`` in parts of about ``most`` bytes of text, one row at least."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False))
     start = 0
@@ -235,7 +235,10 @@ def decode(docs: DataFrame, model_file: str, pieces_col: str = "pieces", into: s
 
     def rows(batches):
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(shared.value.__getitem__, ids))[1:].decode(errors="replace") for ids in batch.column(pieces_col).to_pylist()]
+            column = batch.column(pieces_col)
+            # Row by row: a batch can hold many millions of ids.
+            rows = (None if not row.is_valid else row.values.to_numpy().tolist() for row in column)
+            texts = [None if ids is None else b"".join(map(shared.value.__getitem__, ids))[1:].decode(errors="replace") for ids in rows]
             yield batch.append_column(into, pa.array(texts, pa.string()))
 
     return docs.mapInArrow(rows, with_column(docs, into, "string"))
