@@ -130,18 +130,17 @@ def test_knowledge_base_answers_come_from_the_context(spark, small_dir):
         assert r["insight"] == summary(r["context"])
 
 
-class Shouting:
-    """A made-up generator for the test."""
-
-    name = "shouting"
+def test_a_caller_can_pass_a_generator(spark, small_dir):
+    class Shouting:
+        """A made-up generator, defined here so that it travels to the workers whole."""
 
-    def cache_key(self):
-        return ("shouting",)
+        name = "shouting"
 
-    def load(self):
-        return lambda texts: [(t or "").upper() for t in texts]
+        def cache_key(self):
+            return ("shouting",)
 
+        def load(self):
+            return lambda texts: [(t or "").upper() for t in texts]
 
-def test_a_caller_can_pass_a_generator(spark, small_dir):
     for r in insight_jobs.generate_kb_answers(spark, small_dir, Shouting()).collect():
         assert (r["insight"], r["generator"]) == (r["context"].upper(), "shouting")
