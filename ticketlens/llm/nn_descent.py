@@ -24,12 +24,13 @@ from ticketlens.session import ship_package
 NEIGHBOURS = 16
 PLANE_SETS = 6
 BLOCK = 400
-TURNS = 3
+#: The graph is done when a turn replaces less than this share of all neighbours.
+SETTLED = 0.1
 #: Vectors sampled to place the planes and as entry points; every vector is indexed.
 SAMPLE = 4096
-BEAM = 96
+BEAM = 512
 #: Nodes of each query whose neighbours are looked up in one hop.
-STRIDE = 24
+STRIDE = 128
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -112,11 +113,11 @@ def near_in_blocks(nodes: DataFrame, sample: np.ndarray, count: int) -> DataFram
 
 
 def nearest_lists(edges: DataFrame) -> DataFrame:
-    """``node`` with its nearest ``others`` and their distances ``ds``."""
+    """``node`` with its nearest ``others``, their distances ``ds``, and how many of them are ``new``."""
     rank = F.row_number().over(Window.partitionBy("node").orderBy("d", "other"))
-    best = edges.groupBy("node", "other").agg(F.min("d").alias("d")).withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS)
-    lists = best.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("d", "other"))).alias("x"))
-    return lists.select("node", F.col("x.other").alias("others"), F.col("x.d").alias("ds"))
+    best = edges.groupBy("node", "other").agg(F.min("d").alias("d"), F.min("new").alias("new")).withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS)
+    lists = best.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("d", "other"))).alias("x"), F.sum("new").alias("new"))
+    return lists.select("node", F.col("x.other").alias("others"), F.col("x.d").alias("ds"), "new")
 
 
 def descend(nodes: DataFrame, graph: DataFrame) -> DataFrame:
@@ -143,14 +144,16 @@ def descend(nodes: DataFrame, graph: DataFrame) -> DataFrame:
         return pa.table({"node": ids[a], "other": ids[b], "d": d[a, b].astype(np.float32)})
 
     better = around.join(known, "other").groupBy("node").applyInArrow(compare, "node long, other long, d float")
-    return nearest_lists(forward.union(better))
+    return nearest_lists(forward.withColumn("new", F.lit(0)).union(better.withColumn("new", F.lit(1))))
 
 
 def build_graph(nodes: DataFrame, sample: np.ndarray) -> DataFrame:
     """``node`` with its nearest ``others``."""
-    graph = saved(nearest_lists(near_in_blocks(nodes, sample, nodes.count())), "graph")
-    for _ in range(TURNS):
+    graph = saved(nearest_lists(near_in_blocks(nodes, sample, nodes.count()).withColumn("new", F.lit(1))), "graph")
+    new = links = 1
+    while new > SETTLED * links:
         graph = saved(descend(nodes, graph), "graph")
+        new, links = graph.agg(F.coalesce(F.sum("new"), F.lit(0)), F.coalesce(F.sum(F.size("others")), F.lit(0))).first()
     return graph
 
 
