@@ -11,16 +11,17 @@ from ticketlens.llm.text import saved
 def connected_components(links: DataFrame) -> DataFrame:
     """``node``, ``root`` for every node in ``links`` (``a``, ``b``): two nodes have one root if links connect them.
 
-    In each turn every node moves to that neighbour, or itself, whose hash for
-    this turn is smallest, and the links follow.  The nodes left shrink by a
-    steady factor, whatever the shape of the graph, and a hub's links are
-    combined before the shuffle.
+    In each turn every node moves to that neighbour, or itself, whose hash is
+    smallest, and the links follow.  A hash serves two turns, after which a hub
+    and all around it are one node; a new one then shrinks what is left by a
+    steady factor, whatever the shape of the graph.  A hub's links are combined
+    before the shuffle.
     """
     moves, turn = [], 0
     links = saved(links.where("a != b").select("a", "b").distinct(), "links")
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        order = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("by"), F.col(c).alias("node"))
+        order = lambda c: F.struct(F.xxhash64(F.lit(turn // 2), c).alias("by"), F.col(c).alias("node"))
         move = both.groupBy(F.col("a").alias("node")).agg(F.min(order("b")).alias("best"))
         move = saved(move.select("node", F.least("best", order("node")).getField("node").alias("to")), "moves")
         moves.append(move)
@@ -35,3 +36,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         step = move.select(F.col("node").alias("root"), "to")
         roots = roots.join(step, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
     return saved(roots, "roots")
+
+
+def add_links(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``roots`` (from ``connected_components``, None at first) after further links: only the roots that these join are looked at."""
+    if roots is None:
+        return connected_components(links)
+    for end in ("a", "b"):
+        links = links.join(roots.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    joined = connected_components(links)
+    moved = roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("to")), "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+    return saved(moved.union(joined.join(roots.select("node"), "node", "left_anti")), "roots")

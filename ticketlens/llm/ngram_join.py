@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.components import connected_components
-from ticketlens.llm.text import as_bytes, count_hashes, hash_windows, hash_words, saved, slot_of, spread_over, text_key
+from ticketlens.llm.components import add_links
+from ticketlens.llm.text import as_bytes, count_hashes, distinct, hash_windows, saved, slot_of, spread_over, text_key, word_hashes
 from ticketlens.session import ship_package
 
 #: Ranges of hashes in which each set's n-grams are counted.
@@ -31,8 +31,8 @@ TURNS = 4
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``width`` words, A-Z lower-cased; a shorter text is one run."""
-    words = hash_words(text.lower().split())
-    return np.unique(hash_windows(words, min(width, len(words)))) if len(words) else np.empty(0, np.uint64)
+    words = word_hashes(text.lower())
+    return distinct(hash_windows(words, min(width, len(words)))) if len(words) else words
 
 
 def set_id(grams: np.ndarray) -> int:
@@ -124,7 +124,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     members = saved(spread, "shared-shingles")
     parts = saved(all_sets.select("set_id", "n", "parts").join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "parts")
 
-    roots = links = tried = sets = None
+    roots = tried = sets = None
     for turn in range(TURNS + 1):
         labelled = members.withColumn("root", F.col("set_id")) if roots is None else members.join(roots, members.set_id == roots.node, "left").select(members["*"], F.coalesce("root", "set_id").alias("root"))
         partner = F.min_by(F.struct("set_id", "n", "pos", "root"), F.xxhash64(F.lit(turn), "set_id"))
@@ -145,9 +145,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         fetched = shared_sets(docs, all_sets, wanted if sets is None else wanted.join(sets, "set_id", "left_anti"), id_col, text_col, width)
         sets = fetched if sets is None else sets.union(fetched)
         found = saved(similar_pairs(pairs, sets, percent), "similar")
-        tried, links = (pairs, found) if tried is None else (tried.union(pairs), links.union(found))
+        tried = pairs if tried is None else tried.union(pairs)
         if not found.isEmpty():
-            roots = connected_components(links)
+            roots = add_links(roots, found)
 
     root = F.when(F.col("n") > 0, F.col("set_id"))
     result = all_sets.select("id", "text_key", "n", root.alias("group"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.text import as_bytes, count_hashes, hash_windows, hash_words, mix, saved, slot_of, spread_over, text_key
+from ticketlens.llm.text import as_bytes, count_hashes, hash_windows, mix, saved, slot_of, spread_over, text_key, word_hashes
 from ticketlens.session import ship_package
 
 WINDOW, ANCHOR = 20, 4
@@ -26,7 +26,7 @@ HASH_BYTES = 5
 
 def anchored_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each row: its anchor and the place of its first run; and the hashes of all runs."""
-    words = hash_words(text.split())
+    words = word_hashes(text)
     runs = hash_windows(words, WINDOW)
     if not len(runs):
         return runs, np.empty(0, np.int64), runs

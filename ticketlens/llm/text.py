@@ -20,6 +20,12 @@ from ticketlens.session import new_run_dir
 SPACES = " \t\n\x0b\f\r"
 MULTIPLIER = 0x9E3779B97F4A7C15
 COUNT_BITS = 18
+#: 1 for each byte of a word, 0 for white space.
+IN_WORD = bytes(b not in SPACES.encode() for b in range(256))
+#: Masks for the first 0 to 8 bytes of eight.
+FIRST_BYTES = np.array([256**k - 1 for k in range(9)], np.uint64)
+#: Longer words, which are rare, are hashed one by one.
+LONG_WORD = 256
 
 
 def as_bytes(column: pa.Array) -> list[bytes]:
@@ -31,6 +37,27 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash for each word of the text, read from the text eight bytes at a time."""
+    inside = np.frombuffer((b" " + text + b" ").translate(IN_WORD), bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, left = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+    hashes = mix((eights[starts] & FIRST_BYTES[np.minimum(left, 8)]) + left.astype(np.uint64) * np.uint64(MULTIPLIER))
+    more = np.flatnonzero(left > 8)
+    long = more[left[more] > LONG_WORD]
+    more = more[left[more] <= LONG_WORD]
+    starts, left = starts[more], left[more]
+    while len(more):
+        starts, left = starts + 8, left - 8
+        hashes[more] = mix(hashes[more] * np.uint64(MULTIPLIER) + (eights[starts] & FIRST_BYTES[np.minimum(left, 8)]))
+        on = left > 8
+        more, starts, left = more[on], starts[on], left[on]
+    for k in long:
+        hashes[k] = xxhash.xxh3_64_intdigest(text[edges[2 * k] : edges[2 * k + 1]])
+    return hashes
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit number."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -38,6 +65,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The hashes sorted and without repeats."""
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
+
+
 def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
     """A hash for each run of ``width`` consecutive word hashes."""
     count = len(words) - width + 1
