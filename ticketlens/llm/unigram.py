@@ -204,7 +204,7 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", into: str =
 
     def rows(batches):
         for batch in batches:
-            # A batch of texts can be large; its words are solved a few MB at a time.
+            # A batch of texts can be large; its words are solved two MB at a time.
             for part in slices(batch, text_col):
                 ids, ends = encode_batch(as_bytes(part.column(text_col)), shared.value)
                 yield part.append_column(into, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())))
@@ -217,9 +217,11 @@ def with_column(docs: DataFrame, name: str, kind: str) -> str:
     return ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema), f"`{name}` {kind}"])
 
 
-def slices(batch: pa.RecordBatch, text_col: str, most: int = 8_000_000):
-    """``batch`` in parts of about ``most`` bytes of text, one row at least."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False))
+def slices(batch: pa.RecordBatch, name: str, most: int = 2_000_000):
+    """``batch`` in parts with about ``most`` bytes of text or piece ids in column ``name``, one row at least."""
+    column = batch.column(name)
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    sizes = np.cumsum(pc.fill_null(length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(batch):
         stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + most, "right")))
@@ -235,11 +237,11 @@ def decode(docs: DataFrame, model_file: str, pieces_col: str = "pieces", into: s
 
     def rows(batches):
         for batch in batches:
-            column = batch.column(pieces_col)
-            # Row by row: a batch can hold many millions of ids.
-            rows = (None if not row.is_valid else row.values.to_numpy().tolist() for row in column)
-            texts = [None if ids is None else b"".join(map(shared.value.__getitem__, ids))[1:].decode(errors="replace") for ids in rows]
-            yield batch.append_column(into, pa.array(texts, pa.string()))
+            # A batch can hold many millions of ids, so few rows become text at once.
+            for part in slices(batch, pieces_col, 500_000):
+                rows = (None if not row.is_valid else row.values.to_numpy().tolist() for row in part.column(pieces_col))
+                texts = [None if ids is None else b"".join(map(shared.value.__getitem__, ids))[1:].decode(errors="replace") for ids in rows]
+                yield part.append_column(into, pa.array(texts, pa.string()))
 
     return docs.mapInArrow(rows, with_column(docs, into, "string"))
 
