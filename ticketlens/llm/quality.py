@@ -1,152 +1,158 @@
 """Keep documents whose text is neither junk by plain rules nor unusual for its language.
 
-The language model is a modified Kneser-Ney model of byte n-grams within words,
-one for each language, counted by Spark over all documents.  A document's
+The language model is a modified Kneser-Ney model of byte n-grams that run on
+from word to word, one for each language, counted by Spark over all documents.
+It grows with the corpus and no task holds all of it: documents are dealt into
+blocks, and each block gets the n-grams that occur in it.  A document's
 score is its mean surprise for each word.  Text of one language scores alike,
-so each language gets its own lower and upper bound: three times the distance
+so each language gets its own lower and upper bound: some times the distance
 between the quartiles beyond them.  Repeated filler falls below, foreign or
 broken text above.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.llm.text import as_bytes, hash_words, mix, saved, text_key
+from ticketlens.llm.text import as_bytes, saved, text_key
 from ticketlens.session import ship_package
 
-ORDER = 4
-#: n-grams are kept by a hash of so many bits, which bounds the model that every task gets (at most 4 million entries of 8 bytes for each order, twice).
-HASH_BITS = 22
-#: Distinct words that a task counts before it passes their n-grams on.
-WORDS_AT_ONCE = 500_000
+#: Bytes in an n-gram; up to seven fit into a signed 64-bit number as they are, so no two n-grams share a value.
+ORDER = 6
+#: Quartile distances between the quartiles and the bounds, chosen on one half of a labelled set to reject about 1% of the good documents. In the other half it rejects 0.8% of them, and 60% of the bad ones.
+REACH = 2.5
+#: Bytes of text in a block. In larger ones n-grams repeat more, smaller ones keep more tasks busy.
+BLOCK_BYTES = (2**20, 2**24)
+#: Bytes of text whose n-grams are looked at together.
+PIECE_BYTES = 2**21
+#: Bytes that a task gathers before it passes them on to their blocks.
+PACK_BYTES = 2**25
 SYMBOLS = "#*$%&|<>"
 
 
-def word_grams(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every n-gram that ends at a byte of a word or at the space behind it, as a number, and its word's index.
+def text_grams(texts: list[list[bytes]]) -> np.ndarray:
+    """Every n-gram that ends at a byte of a text's words or at the one space behind each, as a number.
 
-    A word starts after spaces, so that its first bytes have a context too.
+    A text starts after spaces, so that its first bytes have a context too.
     """
-    pad = b" " * (order - 1)
-    data = np.frombuffer(b"".join(pad + w + b" " for w in words), np.uint8).astype(np.uint64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    word = np.repeat(np.arange(len(words)), lengths + 1)
-    ends = np.arange(len(word)) + (word + 1) * (order - 1)
-    grams = np.zeros(len(word), np.uint64)
-    for k in range(order):
-        grams = grams << np.uint64(8) | data[ends - order + 1 + k]
-    return grams, word
-
-
-def gram_counts(docs: DataFrame, lang_col: str, text_col: str, order: int) -> DataFrame:
-    """``lang``, ``gram``, ``n`` over all words of all documents."""
-
-    def count(batches):
-        words: dict = {}
-
-        def flush():
-            for lang, seen in words.items():
-                grams, word = word_grams(list(seen), order)
-                found, at = np.unique(grams, return_inverse=True)
-                n = np.bincount(at, np.fromiter(seen.values(), np.int64, len(seen))[word])
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
-            words.clear()
-
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
-                words.setdefault(lang, Counter()).update(text.split())
-                if sum(map(len, words.values())) > WORDS_AT_ONCE:
-                    yield from flush()
-        yield from flush()
-
-    counts = docs.select(F.coalesce(lang_col, F.lit("")), text_col).mapInArrow(count, "lang string, gram long, n long")
-    return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Model:
-    """For each order, sorted hashes of n-grams with their discounted shares, and of contexts with what these leave to the next lower order."""
-
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-
-    def surprise(self, lang: str, words: list[bytes]) -> np.ndarray:
-        """Minus the log probability of each word with the space behind it."""
-        order = len(self.grams)
-        grams, word = word_grams(words, order)
-        language = language_hash(lang)
-        chance = np.full(len(grams), 1 / 256)
-        for k in range(1, order + 1):
-            own = grams & np.uint64(256**k - 1)
-            share = look_up(self.grams[k - 1], gram_hash(own, language, k), 0.0)
-            rest = look_up(self.contexts[k - 1], gram_hash(own >> np.uint64(8), language, k), 1.0)
-            chance = share + rest * chance
-        return np.bincount(word, -np.log(chance), minlength=len(words))
-
-
-def language_hash(lang: str) -> np.uint64:
-    return hash_words([lang.encode()])[0]
+    data = b"".join(b" " * (ORDER - 1) + b" ".join(words) + b" " for words in texts if words)
+    grams = np.ndarray(max(0, len(data) - ORDER + 1), ">u8", data + bytes(8), strides=(1,)).astype(np.int64) >> (64 - 8 * ORDER) & (256**ORDER - 1)
+    # Two spaces at the end only come before a text.
+    return grams[grams & 0xFFFF != 0x2020]
+
+
+def pieces(texts: list[bytes]) -> Iterator[list[list[bytes]]]:
+    """The texts' words, about ``PIECE_BYTES`` at a time."""
+    piece, size = [], 0
+    for text in texts:
+        piece.append(text.split())
+        size += len(text)
+        if size > PIECE_BYTES:
+            yield piece
+            piece, size = [], 0
+    yield piece
+
+
+def in_blocks(docs: DataFrame, id_col: str, lang_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text_key``, ``lang``, ``text``, the number of the ``language`` and a ``block`` of texts in it."""
+    spark = docs.sparkSession
+    source = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.coalesce(lang_col, F.lit("")).alias("lang"), F.col(text_col).alias("text"))
+    sizes = source.groupBy("lang").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")).orderBy("lang").collect()
+    least, most = BLOCK_BYTES
+    block = min(most, max(least, sum(r.size for r in sizes) // (2 * spark.sparkContext.defaultParallelism)))
+    languages = spark.createDataFrame([(r.lang, k, r.size // block + 1) for k, r in enumerate(sizes)], "lang string, language int, blocks long")
+    return source.join(F.broadcast(languages), "lang").withColumn("block", F.pmod(F.xxhash64("id", "text_key"), "blocks").cast("int")).drop("blocks")
 
 
-def gram_hash(grams: np.ndarray, language: np.ndarray, order: int) -> np.ndarray:
-    return (mix(grams * np.uint64(8) + np.uint64(order) ^ language) >> np.uint64(64 - HASH_BITS)).astype(np.uint32)
+def gram_counts(texts: DataFrame) -> DataFrame:
+    """``language``, ``block``, ``gram``, ``n`` over all texts."""
 
+    def count(key, table):
+        found = [np.unique(text_grams(piece), return_counts=True) for piece in pieces(as_bytes(unpacked(table).column("text").combine_chunks()))]
+        grams, n = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(grams, kind="stable")
+        grams, n = grams[order], n[order]
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.empty(0, np.int64)
+        n = np.add.reduceat(n, first) if len(first) else n
+        return pa.table({**{name: pa.repeat(value, len(first)) for name, value in zip(("language", "block"), key, strict=True)}, "gram": grams[first], "n": n})
 
-def look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: float) -> np.ndarray:
-    hashes, values = table
-    if not len(hashes):
-        return np.full(len(keys), missing)
-    at = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
-    return np.where(hashes[at] == keys, values[at], missing)
+    return packed(texts.select("language", "block", "text")).groupBy("language", "block").applyInArrow(count, "language int, block int, gram long, n long")
 
 
-def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", order: int = ORDER) -> Model:
-    """A modified Kneser-Ney model of all documents.
+def train(counts: DataFrame) -> DataFrame:
+    """``language``, ``gram`` and ``chance``: how likely the n-gram's last byte is after the others, by a modified Kneser-Ney model.
 
     The highest order counts n-grams, each lower one in how many n-grams of
     the next order they end.  Discounts come from how many n-grams have one,
     two, three and four counts.
     """
-    counts = saved(gram_counts(docs, lang_col, text_col, order), "grams")
-    model = Model([], [])
-    for k in range(order, 0, -1):
-        if k < order:
-            counts = counts.groupBy("lang", (F.col("gram") % 256**k).alias("gram")).agg(F.count("*").alias("n"))
-        few = counts.where("n <= 4").groupBy("lang").agg(*(F.greatest(F.count_if(F.col("n") == c), F.lit(1)).alias(f"n{c}") for c in range(1, 5)))
+    levels = [saved(counts.groupBy("language", "gram").agg(F.sum("n").alias("n")), "grams")]
+    for k in range(ORDER - 1, 0, -1):
+        levels.append(saved(levels[-1].groupBy("language", (F.col("gram") % 256**k).alias("gram")).agg(F.count("*").alias("n")), "grams"))
+    chances = None
+    for k, counted in enumerate(reversed(levels), 1):
+        few = counted.where("n <= 4").groupBy("language").agg(*(F.greatest(F.count_if(F.col("n") == c), F.lit(1)).alias(f"n{c}") for c in range(1, 5)))
         y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
         discounts = [F.greatest(F.lit(0.1), F.lit(c) - (c + 1) * y * F.col(f"n{c + 1}") / F.col(f"n{c}")).alias(f"d{c}") for c in (1, 2, 3)]
         level = F.least(F.col("n"), F.lit(3))
         discount = F.least(F.coalesce(F.when(level == 1, F.col("d1")).when(level == 2, F.col("d2")).otherwise(F.col("d3")), F.lit(0.5)), F.col("n") * 0.9)
-        within = Window.partitionBy("lang", "context")
-        rows = counts.join(F.broadcast(few.select("lang", *discounts)), "lang", "left").withColumns({"context": F.expr("gram div 256"), "discount": discount})
-        rows = rows.withColumns({"total": F.sum("n").over(within), "rest": F.sum("discount").over(within) / F.sum("n").over(within)})
-        rows = rows.select("lang", "gram", "context", ((F.col("n") - F.col("discount")) / F.col("total")).alias("share"), "rest")
-        model.grams.insert(0, hashed(rows, "gram", "share", k))
-        model.contexts.insert(0, hashed(rows, "context", "rest", k))
-    return model
+        within = Window.partitionBy("language", F.expr("gram div 256"))
+        rows = counted.join(F.broadcast(few.select("language", *discounts)), "language", "left").withColumn("discount", discount)
+        rows = rows.withColumns({"total": F.sum("n").over(within), "left_over": F.sum("discount").over(within)})
+        lower = F.lit(1 / 256)
+        if chances is not None:
+            rows = rows.withColumn("ending", F.col("gram") % 256 ** (k - 1)).join(chances.toDF("language", "ending", "lower"), ["language", "ending"])
+            lower = F.col("lower")
+        chances = saved(rows.select("language", "gram", ((F.col("n") - F.col("discount") + F.col("left_over") * lower) / F.col("total")).alias("chance")), "chances")
+    return chances
+
+
+def by_block(counts: DataFrame, chances: DataFrame) -> DataFrame:
+    """For each ``language`` and ``block`` its n-grams and their surprises, packed."""
+    rows = counts.join(chances, ["language", "gram"]).select("language", "block", "gram", (-F.log("chance")).cast("float").alias("surprise"))
+    return saved(packed(rows, "gram"), "surprises")
+
+
+def packed(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` as a few compressed tables for each ``language`` and ``block``, which take far less disk on their way to another task."""
+
+    def pack(held):
+        table = pa.Table.from_batches(held).sort_by([(name, "ascending") for name in ("language", "block", *order)])
+        language, block = (table.column(c).to_numpy() for c in ("language", "block"))
+        starts = np.flatnonzero(np.append(True, (language[1:] != language[:-1]) | (block[1:] != block[:-1])))
+        tables = []
+        for start, end in zip(starts, [*starts[1:], len(table)], strict=True):
+            sink = pa.BufferOutputStream()
+            own = table.slice(start, end - start).drop_columns(["language", "block"]).combine_chunks()
+            with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(own)
+            tables.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(language[starts]), pa.array(block[starts]), pa.array(tables, pa.binary())], ["language", "block", "packed"])
+
+    def by_task(batches):
+        held, size = [], 0
+        for batch in batches:
+            if len(batch):
+                held.append(batch)
+                size += batch.nbytes
+            if size > PACK_BYTES:
+                yield pack(held)
+                held, size = [], 0
+        if held:
+            yield pack(held)
 
+    return rows.mapInArrow(by_task, "language int, block int, packed binary")
 
-def hashed(rows: DataFrame, key: str, value: str, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and values; of n-grams with one hash the largest value counts."""
 
-    def keys(batches):
-        for batch in batches:
-            langs = batch.column(0).dictionary_encode()
-            language = hash_words([lang.encode() for lang in langs.dictionary.to_pylist()])[langs.indices.to_numpy()]
-            own = gram_hash(batch.column(1).to_numpy().astype(np.uint64), language, order)
-            yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int64)), batch.column(2)], ["hash", "value"])
-
-    table = rows.select("lang", key, value).mapInArrow(keys, "hash long, value double").groupBy("hash").agg(F.max("value").cast("float").alias("value")).toArrow()
-    hashes, values = (table.column(k).to_numpy() for k in (0, 1))
-    order_by = np.argsort(hashes)
-    return hashes[order_by].astype(np.uint32), values[order_by]
+def unpacked(table: pa.Table) -> pa.Table | None:
+    """The rows of one block, None if it has none."""
+    tables = [pa.ipc.open_stream(x).read_all() for x in table.column("packed").to_pylist()]
+    return pa.concat_tables(tables) if tables else None
 
 
 def plain_measures(text: bytes, words: list[bytes]) -> tuple[int, int, int, int]:
@@ -175,36 +181,31 @@ FIRST_BYTES = bytes(b for b in range(256) if not 0x80 <= b < 0xC0)
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def measure(docs: DataFrame, model: Model, id_col: str, lang_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text_key``, ``lang``, the plain measures and ``surprise`` (null without words) of each row."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def measure(texts: DataFrame, surprises: DataFrame) -> DataFrame:
+    """``id``, ``text_key``, ``lang``, the plain measures and ``surprise`` (null without words) of each text."""
 
-    def rows(batches):
-        known: dict = {}
-        for batch in batches:
-            langs, texts = batch.column("lang").to_pylist(), as_bytes(batch.column("text"))
-            new: dict = {}
-            found = []
-            for lang, text in zip(langs, texts, strict=True):
-                words = text.split()
-                found.append((len(words), *plain_measures(text, words)))
-                new.setdefault(lang, set()).update(words)
-            for lang, words in new.items():
-                scores = known.setdefault(lang, {})
-                if len(scores) > 2 * WORDS_AT_ONCE:
-                    scores.clear()
-                fresh = [w for w in words if w not in scores]
-                scores.update(zip(fresh, shared.value.surprise(lang, fresh).tolist(), strict=True))
-            means = [sum(map(known[lang].__getitem__, words)) / len(words) if (words := text.split()) else None for lang, text in zip(langs, texts, strict=True)]
-            columns = [pa.array([x[k] for x in found], pa.int64()) for k in range(len(MEASURES))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "text_key", "lang")), *columns, pa.array(means, pa.float64())], ["id", "text_key", "lang", *MEASURES, "surprise"])
+    def rows(key, table, scores):
+        table, scores = unpacked(table), unpacked(scores)
+        # A block without words has no n-grams.
+        grams, surprise = (scores.column(c).to_numpy() for c in ("gram", "surprise")) if scores else (np.empty(0, np.int64), np.empty(0, np.float32))
+        order = np.argsort(grams)
+        grams, surprise = grams[order], surprise[order]
+        texts = as_bytes(table.column("text").combine_chunks())
+        found, means = [], []
+        for piece in pieces(texts):
+            sums = np.cumsum(np.append(0.0, surprise[np.searchsorted(grams, text_grams(piece))]))
+            ends = np.cumsum([0, *(sum(map(len, words)) + len(words) for words in piece)])
+            means += [total / len(words) if words else None for total, words in zip((sums[ends[1:]] - sums[ends[:-1]]).tolist(), piece, strict=True)]
+            found += [(len(words), *plain_measures(text, words)) for text, words in zip(texts[len(found) :], piece, strict=False)]
+        columns = {name: pa.array([x[k] for x in found], pa.int64()) for k, name in enumerate(MEASURES)}
+        return pa.table({**{c: table.column(c) for c in ("id", "text_key", "lang")}, **columns, "surprise": pa.array(means, pa.float64())})
 
-    source = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.coalesce(lang_col, F.lit("")).alias("lang"), F.col(text_col).alias("text"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    return source.mapInArrow(rows, f"id {kind}, text_key long, lang string, {', '.join(f'{m} long' for m in MEASURES)}, surprise double")
+    kind = texts.schema["id"].dataType.simpleString()
+    both = packed(texts).groupBy("language", "block").cogroup(surprises.groupBy("language", "block"))
+    return both.applyInArrow(rows, f"id {kind}, text_key long, lang string, {', '.join(f'{m} long' for m in MEASURES)}, surprise double")
 
 
-def judge(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text", reach: float = 3.0) -> DataFrame:
+def judge(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text", reach: float = REACH) -> DataFrame:
     """``id``, ``text_key``, ``lang``, the measures, ``base_failed`` and ``kept`` of each row.
 
     Texts under 50 words, null ones included, and texts of which more than half
@@ -213,7 +214,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_
     ``reach`` quartile distances beyond the quartiles.  A null language is one of its own.
     """
     ship_package(docs.sparkSession)
-    found = saved(measure(docs, train(docs, lang_col, text_col), id_col, lang_col, text_col), "measures")
+    texts = in_blocks(docs, id_col, lang_col, text_col)
+    counts = saved(gram_counts(texts), "block-grams")
+    found = saved(measure(texts, by_block(counts, train(counts))), "measures")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     found = found.withColumn("base_failed", failed)
     quartiles = found.where("not base_failed").groupBy("lang").agg(F.percentile_approx("surprise", [0.25, 0.75], 10_000).alias("q"))
