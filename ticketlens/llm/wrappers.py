@@ -42,6 +42,7 @@ TANDEM = re.compile(r"(.{1,12}?)\1+", re.S)
 def parts(page: str):
     """``(path, tag, text)`` for each tag and text in page order; ``path`` are the open regions, None within what isn't the article."""
     page = HIDDEN.sub(" ", page)
+    around = around_rooms(page)
     path: list[tuple[str, bool]] = []
     at = 0
     for tag in TAG.finditer(page):
@@ -55,17 +56,42 @@ def parts(page: str):
                 path = path if last is None else path[:last]
             elif not tag[2].endswith("/"):
                 words = " ".join(filter(None, (x for m in NAMES.finditer(tag[2]) for x in m.groups()))).lower()
-                path.append((f"{name}.{words}" if words else name, name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))))
+                aside = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+                path.append((f"{name}.{words}" if words else name, aside and name != "body" and tag.start() not in around))
         if name:
             yield regions(path), name, None
     if at < len(page):
         yield regions(path), None, page[at:]
 
 
+def around_rooms(page: str) -> set[int]:
+    """Where the page's main elements and its first article start, and all elements around them.
+
+    Later articles may be comments or teasers, and so may those before a main element.
+    """
+    found: dict[str, set[int]] = {}
+    path: list[tuple[str, int]] = []
+    for tag in TAG.finditer(page):
+        name = (tag[1] or "").lower()
+        if name.lstrip("/") not in REGIONS:
+            continue
+        if name[0] == "/":
+            last = next((k for k in range(len(path) - 1, -1, -1) if path[k][0] == name[1:]), None)
+            path = path if last is None else path[:last]
+        elif not tag[2].endswith("/"):
+            path.append((name, tag.start()))
+            if name == "main":
+                found.setdefault("main", set()).update(start for _, start in path)
+                found.pop("article", None)
+            elif name == "article" and "article" not in found and ("main" not in found or "main" in dict(path)) and dict(path).keys().isdisjoint(("nav", "aside", "footer", "menu", "dialog")):
+                found["article"] = {start for _, start in path}
+    return set().union(*found.values())
+
+
 def regions(path: list[tuple[str, bool]]) -> tuple[str, ...] | None:
     """The open regions; an article's own header belongs to it."""
     rooms = [k for k, (name, _) in enumerate(path) if name.split(".")[0] in ROOMS]
-    out = any(aside and not (name == "header" and rooms and k > rooms[0]) for k, (name, aside) in enumerate(path))
+    out = any(aside and not (name.split(".")[0] == "header" and rooms and k > rooms[0]) for k, (name, aside) in enumerate(path))
     return None if out else tuple(name for name, _ in path)
 
 
