@@ -4,14 +4,16 @@ A wrapper is a union-free regular expression over tags and text.  It starts as
 one page and is aligned with the next: text that differs becomes a slot, tags on
 one side only become an optional group, and runs of the same tags a repeated
 group.  Each task infers wrappers from its own pages; these are then aligned with
-each other.  The slots show where a host's pages differ, and the element with
-most of the differing text holds the article.
+each other.  The slots show where a host's pages differ: the article or main
+element with most of the differing text holds the article, or else the smallest
+element around all of that text.
 """
 
 from __future__ import annotations
 
 import html
 import json
+import os
 import re
 from collections import Counter
 from difflib import SequenceMatcher
@@ -55,7 +57,7 @@ def parts(page: str):
                 last = next((k for k in range(len(path) - 1, -1, -1) if path[k][0].split(".")[0] == name[1:]), None)
                 path = path if last is None else path[:last]
             elif not tag[2].endswith("/"):
-                words = " ".join(filter(None, (x for m in NAMES.finditer(tag[2]) for x in m.groups()))).lower()
+                words = " ".join(filter(None, (x for m in NAMES.finditer(tag[2]) for x in m.groups()))).lower().replace("/", " ")
                 aside = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
                 path.append((f"{name}.{words}" if words else name, aside and name != "body" and tag.start() not in around))
         if name:
@@ -163,14 +165,13 @@ def slots(wrapper: list) -> set[str]:
 
 
 def main_region(wrapper: list, sizes: dict[str, int]) -> str:
-    """The region with most of the differing text, up to its article or main element if it has one."""
-    open_regions = slots(wrapper)
-    ranked = sorted(sizes, key=lambda r: (r in open_regions, any(x.split(".")[0] in ROOMS for x in r.split("/")), sizes[r], r))
-    if not ranked:
+    """The article or main element with most of the differing text; without one, the smallest region around all differing text."""
+    open_regions = slots(wrapper) & set(sizes) or set(sizes)
+    if not open_regions:
         return ""
-    path = ranked[-1].split("/")
+    path = max(open_regions, key=lambda r: (any(x.split(".")[0] in ROOMS for x in r.split("/")), sizes[r], r)).split("/")
     rooms = [k for k, name in enumerate(path) if name.split(".")[0] in ROOMS]
-    return "/".join(path[: rooms[0] + 1] if rooms else path)
+    return "/".join(path[: rooms[0] + 1] if rooms else os.path.commonprefix([r.split("/") for r in open_regions]))
 
 
 def main_text(page: str, region: str) -> str:
