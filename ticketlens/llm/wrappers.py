@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from ticketlens.llm.text import saved
 from ticketlens.session import ship_package
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|head|select|textarea|button)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: A head may lack its end tag; then it ends before the first tag that can't stand in a head.
+HEAD = r"""<head\b(?:(?:(?!<body\b).)*?</head\s*>|[^>]*>(?:\s+|<!--.*?-->|<(title|script|style|noscript|template)\b.*?</\1\s*>|</?(?:base|link|meta)\b(?:"[^"]*"|'[^']*'|[^'">])*>)*)"""
+HIDDEN = re.compile(HEAD + r"|<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|select|textarea|button)\b.*?(?:</\2\s*>|\Z)", re.S | re.I)
 TAG = re.compile(r"""<(/?[a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -44,10 +46,11 @@ TANDEM = re.compile(r"(.{1,12}?)\1+", re.S)
 def parts(page: str):
     """``(path, tag, text)`` for each tag and text in page order; ``path`` are the open regions, None within what isn't the article."""
     page = HIDDEN.sub(" ", page)
-    around = around_rooms(page)
+    tags = list(TAG.finditer(page))
+    around = around_rooms(tags)
     path: list[tuple[str, bool]] = []
     at = 0
-    for tag in TAG.finditer(page):
+    for tag in tags:
         if tag.start() > at:
             yield regions(path), None, page[at : tag.start()]
         at = tag.end()
@@ -66,14 +69,14 @@ def parts(page: str):
         yield regions(path), None, page[at:]
 
 
-def around_rooms(page: str) -> set[int]:
+def around_rooms(tags: list[re.Match]) -> set[int]:
     """Where the page's main elements and its first article start, and all elements around them.
 
     Later articles may be comments or teasers, and so may those before a main element.
     """
     found: dict[str, set[int]] = {}
     path: list[tuple[str, int]] = []
-    for tag in TAG.finditer(page):
+    for tag in tags:
         name = (tag[1] or "").lower()
         if name.lstrip("/") not in REGIONS:
             continue
