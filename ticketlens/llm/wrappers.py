@@ -20,6 +20,7 @@ from difflib import SequenceMatcher
 from itertools import groupby
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,7 +104,7 @@ def regions(path: list[tuple[str, bool]]) -> tuple[str, ...] | None:
 def as_wrapper(page: str) -> tuple[list, Counter]:
     """A page as a wrapper without slots, and its characters of text by region.
 
-    An item is a tag, ``["=", region, text]``, a slot ``["#", region]``, or a
+    An item is a tag, ``["=", region, hash of the text]``, a slot ``["#", region]``, or a
     group ``["+", ...]`` (repeated) or ``["?", ...]`` (optional).
     """
     items, sizes = [], Counter()
@@ -113,7 +114,7 @@ def as_wrapper(page: str) -> tuple[list, Counter]:
         elif path is not None and text.strip():
             region = "/".join(path)
             sizes[region] += len(text.strip())
-            items.append(["=", region, text.strip()[:200]])
+            items.append(["=", region, xxhash.xxh3_128_hexdigest(text.strip().encode())])
     return fold(items), sizes
 
 
