@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.llm.alignment import align_tokens
+from ticketlens.llm.importance import draw_like
 from ticketlens.llm.line_dedup import drop_repeated_lines
 from ticketlens.llm.mixing import mix
 from ticketlens.llm.ngram_join import near_copies
 from ticketlens.llm.nn_descent import nearest
+from ticketlens.llm.numbering import numbered
 from ticketlens.llm.passages import drop_repeated_passages
+from ticketlens.llm.placement import even_tree, place, with_region
 from ticketlens.llm.quality import judge
 from ticketlens.llm.secrets import KINDS, find_secrets
 from ticketlens.llm.unigram import count_tokens, decode, encode
@@ -54,9 +58,13 @@ def span_list(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x.kind), x.start, x.end)), ",")
 
 
+def vocabulary_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return vocabulary_file("piece_bpe_32k.model")
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +101,26 @@ def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words each document keeps once passages that start earlier elsewhere are gone."""
     kept = drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def shard_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of each document among 40, its slot there, and where it lies once a region with a 41st shard is added."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    tree = even_tree(regions=5, racks=2, shards=4)
+    grown = place(docs, with_region(tree, "region 5", {"rack 0": {40: 1.0}})).withColumnRenamed("shard", "grown_shard")
+    slots = numbered(place(grown, tree), ["doc_id", "text_crc32"], within=["shard"], into="slot")
+    return slots.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "region", "rack", "shard", "slot", "grown_shard")
+
+
+def target_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that its words are spread like the benchmark's."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return draw_like(docs, target, percent=10, longest=1).select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie over each document."""
+    found = align_tokens(read_table(spark, tables_dir, "documents"), vocabulary_file("byte_bpe_50k.json"), piece_model())
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
