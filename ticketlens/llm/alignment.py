@@ -15,6 +15,7 @@ there, and each distinct unit is aligned once for many texts.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 from functools import cache
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ OTHER_SPACE = r"\t\x0b-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 SPACE = rf"[ \n{OTHER_SPACE}]"
 VISIBLE = rf"[^ \n{OTHER_SPACE}]"
 UNIT = re.compile(rf"{SPACE}*+{VISIBLE}++(?:[{OTHER_SPACE}]{SPACE}*+{VISIBLE}*+)*+|{SPACE}++")
+#: What the byte-level tokenizer never merges across.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Units kept from text to text before a task begins anew.
 MOST_UNITS = 300_000
 #: Units encoded as one text.
@@ -53,15 +56,20 @@ class Tokenizers:
     """Both tokenizers, with the bytes that each of their tokens stands for."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.bytewise = tokenizers.Tokenizer.from_file(byte_file)
-        # A special token's name in a text is plain text.
-        self.bytewise.encode_special_tokens = True
-        self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        with open(byte_file) as file:
+            model = json.load(file)["model"]
         # Printable characters stand for their own byte, characters from 256 on for the others in order.
         plain = [b for b in range(256) if chr(b).isprintable() and b != 32]
         byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-        special = self.bytewise.get_added_tokens_decoder()
-        self.bytes_a = [b"" if i in special else bytes(map(byte_of.__getitem__, self.bytewise.id_to_token(i))) for i in range(self.bytewise.get_vocab_size())]
+        spelled = lambda name: bytes(map(byte_of.__getitem__, name))
+        merged = [model["vocab"]["".join(merge.split(" ") if isinstance(merge, str) else merge)] for merge in model["merges"]]
+        if merged != list(range(256, 256 + len(merged))):
+            raise ValueError(f"{byte_file} doesn't number its tokens in the order of their merges")
+        # Special tokens lie outside the merges, so their names in a text are plain text.
+        ranks = {spelled(name): i for name, i in model["vocab"].items() if i < 256 + len(merged)}
+        self.bytewise = tiktoken.Encoding("bytewise", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.bytes_a = sorted(ranks, key=ranks.get)
+        self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         if any(re.search(f"\n|[^{SPACE_MARK}]{SPACE_MARK}", name) for name in names):
             raise ValueError(f"{piece_file} has pieces that go on over a space or newline")
@@ -70,7 +78,7 @@ class Tokenizers:
 
     def encode(self, text: str) -> tuple[list[int], list[int]] | None:
         """The ids of both, or None if the tokens of one don't spell the text."""
-        a = self.bytewise.encode(text, add_special_tokens=False).ids
+        a = self.bytewise.encode_ordinary(text)
         # The model puts a space in front, which a newline keeps apart from the text.
         b = self.pieces.encode("\n" + text)[2:]
         spelled = text.encode()
