@@ -39,7 +39,7 @@ def test_exact_search(spark, tables_dir, k, job):
 def test_approx_search_recall(spark, tables_dir):
     exact = B.stored_search(tables_dir, 10)
     got = {}
-    for r in search_jobs.approx_knn_search(spark, tables_dir).collect():
+    for r in search_jobs.approx_knn_search(spark, tables_dir, n_lists=8).collect():
         got.setdefault(r["query_id"], []).append(r)
     recalls = []
     for q, hits in exact.items():
@@ -137,6 +137,13 @@ def test_a_missing_number_costs_no_other_vector(spark):
     assert hits == {1: [0, 7, 14, 21, 28, 35], 2: [100, 101, 102, 103, 104, 105]}
 
 
+def test_a_question_with_a_missing_number_gets_its_hits(spark):
+    index = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(5)], "vec_id long, embedding array<float>")
+    questions = spark.createDataFrame([(1, [float("nan"), 1.0]), (2, [float("inf"), 0.0]), (3, [4.0, 1.0])], "query_id long, query_vec array<float>")
+    got = knn.knn_search(questions, index, 2, item_col="vec_id", payload_cols=(), dim=2).collect()
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got) == [(1, 1, 0), (1, 2, 1), (2, 1, 0), (2, 2, 1), (3, 1, 4), (3, 2, 3)]
+
+
 def test_stored_index_is_built_once_and_rejects_other_embedders(spark, small_dir, tmp_path):
     index_dir, out = str(tmp_path / "index"), str(tmp_path / "out")
     search_jobs.build_ticket_index(spark, small_dir, index_dir)

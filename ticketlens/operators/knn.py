@@ -1,27 +1,19 @@
-"""Nearest-neighbour search of a whole table of questions against a vector index.
-
-Exact search (``knn_search``)
-    The question vectors are the small side: they are counted, and shipped to
-    the executors as a broadcast in blocks of at most ``max_block_bytes``.  The
-    index is never shuffled or collected: it is read in at most one slice per
-    core (a narrow ``coalesce``), and each task streams its slice in Arrow
-    batches, scores every question of the block against every vector with one
-    matrix product, and keeps a running top-k per question.  Only ``k`` rows
-    per question leave each task; a final ``row_number`` window (planned with
-    a partial ``WindowGroupLimit``) merges them.  No pair rows are ever
-    materialised.
-
-    Candidates come from the matrix-product form of the distance with a small
-    safety margin; each candidate's distance is then recomputed exactly as the
-    squared differences of the stored floats, in double, summed left to right,
-    so that reported distances and their order do not depend on BLAS.  Ties go
-    to the smaller item id.  A question gets ``min(k, index size)`` hits.
-
-Approximate search (``ivf_knn_search``)
-    An inverted-file index: k-means centroids trained with Spark ML over the
-    whole index, each vector assigned to its nearest centroid, and each
-    question scoring only the vectors of its ``nprobe`` nearest centroids.
-    Reported distances are exact for the returned pairs.
+"""Exact nearest-neighbour search of a table of questions against a vector index.
+
+The question vectors are the small side: they are counted, and shipped to the
+executors as a broadcast in blocks of at most ``max_block_bytes``.  The index is
+never shuffled or collected: each task of its scan streams its part in Arrow
+batches, scores every question of the block against every vector with one
+matrix product, and keeps a running top-k per question.  Only ``k`` rows per
+question leave a task.  They are merged in two steps, so that one question's
+rows from thousands of tasks don't meet in one place.
+
+Candidates come from the matrix-product form of the distance with a small
+safety margin; each candidate's distance is then recomputed exactly as the
+squared differences of the stored floats, in double, summed left to right,
+so that reported distances and their order do not depend on BLAS.  Ties go
+to the smaller item id, and a distance that isn't a number comes last.  A
+question gets ``min(k, index size)`` hits.
 """
 
 from __future__ import annotations
@@ -42,6 +34,8 @@ DEFAULT_MAX_BLOCK_BYTES = 64 * 1024 * 1024
 _MAX_SCORE_ENTRIES = 4_000_000
 # Candidates rescored at once: 50 MB for each array of 384 doubles.
 _MAX_RESCORED = 16_384
+# First-step merges per question.
+_LANES = 64
 
 
 class IndexMismatchError(ValueError):
@@ -71,7 +65,7 @@ def sequential_sq_dist(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _vectors(column: pa.Array, dim: int) -> np.ndarray:
+def vectors_of(column: pa.Array, dim: int) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     values = column.flatten().to_numpy(zero_copy_only=False)
@@ -88,7 +82,7 @@ def _top_k_rows(qi, dist, ids, k):
     return order[within < k]
 
 
-def _block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols, probe=None, cluster_col=None):
+def block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols):
     """The per-task function: running top-k of one question block over index batches."""
 
     def score(batches):
@@ -100,32 +94,23 @@ def _block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols, probe=
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = _vectors(batch.column(vec_col), dim)
+            x = vectors_of(batch.column(vec_col), dim)
             ids = batch.column(item_col).to_numpy(zero_copy_only=False).astype(np.int64)
             payload = {
                 c: batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in payload_cols
             }
-            clusters = (
-                batch.column(cluster_col).to_numpy(zero_copy_only=False).astype(np.int64)
-                if cluster_col
-                else None
-            )
             xn = np.einsum("ij,ij->i", x, x)
             step = max(1, _MAX_SCORE_ENTRIES // max(1, len(ids)))
             for lo in range(0, len(q_ids), step):
                 hi = min(lo + step, len(q_ids))
                 approx = qn[lo:hi, None] + xn[None, :] - 2.0 * (q_vecs[lo:hi] @ x.T)
-                if probe is not None:
-                    allowed = probe[lo:hi][:, clusters]
-                    approx = np.where(allowed, approx, np.inf)
                 # A vector with a NaN is farther than any other, and so is one at an infinite distance.
                 approx = np.where(np.isfinite(approx), approx, np.inf)
                 kk = min(k, approx.shape[1])
                 kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-                margin = 1e-9 * (1.0 + qn[lo:hi] + xn[np.isfinite(xn)].max(initial=0.0))
+                # A question with a NaN is as far from every vector, so all of them are candidates.
+                margin = np.nan_to_num(1e-9 * (1.0 + qn[lo:hi] + xn[np.isfinite(xn)].max(initial=0.0)), nan=np.inf)
                 mask = approx <= (kth + margin)[:, None]
-                if probe is not None:
-                    mask &= np.isfinite(approx)
                 qi, xi = np.nonzero(mask)
                 # Candidates become whole vectors here, so no more than a bounded number at once.
                 for a in range(0, len(qi), _MAX_RESCORED):
@@ -151,38 +136,15 @@ def _block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols, probe=
 
 def _block_arrays(table: pa.Table, dim: int):
     ids = table.column("query_id").to_numpy().astype(np.int64)
-    return ids, _vectors(table.column("query_vec"), dim)
-
-
-def _one_slice_per_core(scan: DataFrame) -> DataFrame:
-    """The index scan in at most one partition per core.
-
-    Every scanning task sends ``k`` rows per question to the final merge, so
-    the merge's shuffle grows with partitions x questions x k.  A task streams
-    its slice of the index in Arrow batches whatever its size, so a partition
-    per core keeps every core busy and the shuffle as small as it can be.
-    ``coalesce`` never adds partitions, so a smaller input is left as it is.
-    """
-    return scan.coalesce(scan.sparkSession.sparkContext.defaultParallelism)
-
-
-def _runner_and_scan(made, scan: DataFrame):
-    """A block's ``mapInArrow`` function and the index rows it reads."""
-    if isinstance(made, tuple):
-        runner, condition = made
-        return runner, scan.where(condition)
-    return made, scan
+    return ids, vectors_of(table.column("query_vec"), dim)
 
 
 def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_schema: T.StructType, *,
-                    query_id: str, query_vec: str, dim: int, max_block_bytes: int, job: str,
-                    extra_bytes_per_question: int = 0, partition_col: str | None = None) -> DataFrame | None:
+                    query_id: str, query_vec: str, dim: int, max_block_bytes: int, job: str) -> DataFrame | None:
     """Partial top-k rows of every question against ``scan``, question block by block.
 
     ``make_runner(ids, vecs)`` returns the ``mapInArrow`` function for one block
-    of question vectors, or that function and a condition on the index rows
-    the block needs (with ``partition_col`` the index is stored partitioned by
-    that column, so the condition prunes whole folders).  The questions are counted first (no vectors move).
+    of question vectors.  The questions are counted first (no vectors move).
     When they fit in one block of ``max_block_bytes`` they are collected and
     broadcast once, and the result stays lazy.  Otherwise the index scan is
     written once to the shared folder (so it is computed once, not once per
@@ -193,27 +155,24 @@ def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_sche
     """
     spark = questions.sparkSession
     ship_package(spark)
-    scan = _one_slice_per_core(scan)
     selected = questions.select(
         F.col(query_id).cast("long").alias("query_id"), F.col(query_vec).alias("query_vec")
     ).where(valid_vector("query_vec", dim))
     n = questions.count()
-    per_block = max(1, max_block_bytes // (dim * 8 + extra_bytes_per_question))
+    per_block = max(1, max_block_bytes // (dim * 8))
     n_blocks = max(1, math.ceil(n / per_block))
     if n_blocks == 1:
         table = selected.toArrow()
         if table.num_rows == 0:
             return None
         ids, vecs = _block_arrays(table, dim)
-        runner, block_scan = _runner_and_scan(make_runner(ids, vecs), scan)
-        return block_scan.mapInArrow(runner, out_schema)
+        return scan.mapInArrow(make_runner(ids, vecs), out_schema)
 
     from ticketlens.session import new_run_dir, path_exists
 
     staging = new_run_dir(spark, job)
-    writer = scan.write.partitionBy(partition_col) if partition_col else scan.write
-    writer.parquet(f"{staging}/index")
-    stored_scan = _one_slice_per_core(spark.read.parquet(f"{staging}/index"))
+    scan.write.parquet(f"{staging}/index")
+    stored_scan = spark.read.parquet(f"{staging}/index")
     (
         selected.repartitionByRange(n_blocks, "query_id")
         .withColumn("_block", F.spark_partition_id())
@@ -229,16 +188,19 @@ def _blocked_search(questions: DataFrame, scan: DataFrame, make_runner, out_sche
         if table.num_rows == 0:
             continue
         ids, vecs = _block_arrays(table, dim)
-        runner, block_scan = _runner_and_scan(make_runner(ids, vecs), stored_scan)
-        block_scan.mapInArrow(runner, out_schema).write.mode("append").parquet(f"{staging}/partial")
+        stored_scan.mapInArrow(make_runner(ids, vecs), out_schema).write.mode("append").parquet(f"{staging}/partial")
         searched = True
     return spark.read.parquet(f"{staging}/partial") if searched else None
 
 
-def _final_rank(partial: DataFrame, k: int, item_col: str, payload_cols: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy("query_id").orderBy(F.col("distance").asc(), F.col(item_col).asc())
+def best_hits(partial: DataFrame, k: int, item_col: str, payload_cols: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` nearest of every question's hits, ranked from 1."""
+    order = [F.col("distance").asc(), F.col(item_col).asc()]
+    lane = Window.partitionBy("query_id", "_lane").orderBy(*order)
+    per_lane = partial.withColumn("_lane", F.spark_partition_id() % _LANES).withColumn("_place", F.row_number().over(lane))
+    best = per_lane.where(F.col("_place") <= k)
     return (
-        partial.withColumn("rank", F.row_number().over(w).cast("long"))
+        best.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order)).cast("long"))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", item_col, *payload_cols, "distance")
     )
@@ -290,7 +252,7 @@ def knn_search(
 
         def run(batches):
             q_ids, q_vecs = block.value
-            return _block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols)(batches)
+            return block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols)(batches)
 
         return run
 
@@ -298,91 +260,4 @@ def knn_search(
                               dim=dim, max_block_bytes=max_block_bytes, job="exact-search")
     if partial is None:
         return _empty_hits(spark, item_col, payload_cols)
-    return _final_rank(partial, k, item_col, payload_cols)
-
-
-def train_ivf(index: DataFrame, *, vec_col: str = "embedding", dim: int = 384, n_lists: int | None = None,
-              seed: int = 7, max_iter: int = 20):
-    """Train k-means centroids over the whole index; returns ``(centroids, model)``."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    vectors = index.where(valid_vector(vec_col, dim)).select(array_to_vector(vec_col).alias("features"))
-    if n_lists is None:
-        n = vectors.count()
-        n_lists = max(1, int(round(math.sqrt(n))))
-    model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="features").fit(vectors)
-    centroids = np.asarray(model.clusterCenters(), dtype=np.float64)
-    return centroids, model
-
-
-def assign_lists(index: DataFrame, model, *, vec_col: str = "embedding", dim: int = 384,
-                 list_col: str = "list_id") -> DataFrame:
-    """Tag each valid index vector with its nearest centroid."""
-    from pyspark.ml.functions import array_to_vector
-
-    tagged = model.setPredictionCol(list_col).transform(
-        index.where(valid_vector(vec_col, dim)).withColumn("features", array_to_vector(vec_col))
-    )
-    return tagged.drop("features").withColumn(list_col, F.col(list_col).cast("long"))
-
-
-def ivf_knn_search(
-    questions: DataFrame,
-    index: DataFrame,
-    k: int,
-    *,
-    centroids: np.ndarray,
-    nprobe: int,
-    query_id: str = "query_id",
-    query_vec: str = "query_vec",
-    item_col: str = "vec_id",
-    vec_col: str = "embedding",
-    list_col: str = "list_id",
-    payload_cols: Sequence[str] = ("row_id",),
-    dim: int = 384,
-    max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES,
-) -> DataFrame:
-    """Approximate k nearest rows: only the ``nprobe`` nearest lists are scored.
-
-    ``index`` must carry ``list_col`` from ``assign_lists``; stored partitioned
-    by it, each question block reads only the lists its questions probe.  A question whose
-    probed lists hold fewer than ``k`` vectors gets fewer hits.
-    """
-    spark = index.sparkSession
-    payload_cols = list(payload_cols)
-    scan = index.select(
-        F.col(item_col).cast("long").alias(item_col),
-        *[F.col(c).cast("long").alias(c) for c in payload_cols],
-        F.col(list_col).cast("long").alias(list_col),
-        F.col(vec_col),
-    )
-    out_schema = T.StructType(
-        [T.StructField("query_id", T.LongType()), T.StructField(item_col, T.LongType())]
-        + [T.StructField(c, T.LongType()) for c in payload_cols]
-        + [T.StructField("distance", T.DoubleType())]
-    )
-    nprobe = max(1, min(nprobe, len(centroids)))
-    cn = np.einsum("ij,ij->i", centroids, centroids)
-    def make_runner(ids, vecs):
-        to_centroid = np.einsum("ij,ij->i", vecs, vecs)[:, None] + cn[None, :] - 2.0 * vecs @ centroids.T
-        nearest = np.argpartition(to_centroid, nprobe - 1, axis=1)[:, :nprobe]
-        probe = np.zeros((len(ids), len(centroids)), dtype=bool)
-        np.put_along_axis(probe, nearest, True, axis=1)
-        block = spark.sparkContext.broadcast((ids, vecs, probe))
-
-        def run(batches):
-            q_ids, q_vecs, q_probe = block.value
-            return _block_scorer(q_ids, q_vecs, k, dim, item_col, vec_col, payload_cols,
-                                 probe=q_probe, cluster_col=list_col)(batches)
-
-        # Only the lists some question of the block probes are read.
-        probed = [int(x) for x in np.unique(nearest)]
-        return run, F.col(list_col).isin(probed)
-
-    partial = _blocked_search(questions, scan, make_runner, out_schema, query_id=query_id, query_vec=query_vec,
-                              dim=dim, max_block_bytes=max_block_bytes, job="ivf-search",
-                              extra_bytes_per_question=len(centroids), partition_col=list_col)
-    if partial is None:
-        return _empty_hits(spark, item_col, payload_cols)
-    return _final_rank(partial, k, item_col, payload_cols)
+    return best_hits(partial, k, item_col, payload_cols)

@@ -12,10 +12,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens.functions.text import NON_WS
 from ticketlens.operators import cleaning, knn
 from ticketlens.operators.context import fetch_hits as attach_ticket_text
 from ticketlens.operators.embed import HashingEmbedder, embed_text
 from ticketlens.operators.joins import broadcast_bounded, ensure_parallel
+from ticketlens.operators.nearest_join import nearest_join
+from ticketlens.operators.versions import latest_versions
 from ticketlens.session import new_run_dir
 from ticketlens.sources import index_store, tables
 
@@ -62,36 +65,37 @@ def knn_search_k10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_stored(spark, tables_dir, 10)
 
 
-def approx_knn_search(spark: SparkSession, tables_dir: str, nprobe: int | None = None,
-                      n_lists: int | None = None) -> DataFrame:
-    """Approximate ten nearest stored vectors through an inverted-file (k-means) index.
+def approx_knn_search(spark: SparkSession, tables_dir: str, n_lists: int | None = None) -> DataFrame:
+    """Ten nearest stored vectors for every question vector, comparing only rows that meet in a coarse list."""
+    index = stored_index(spark, tables_dir)
+    hits = nearest_join(tables.questions(spark, tables_dir), index, 10, left_id="query_id", left_vec="query_vec", right_id="vec_id",
+                        dim=index_store.CURRENT_DIM, n_lists=n_lists)
+    return hits.join(index.select("vec_id", "row_id"), "vec_id").select(*HIT_COLUMNS)
+
+
+def suggest_resolutions(tickets: DataFrame, k: int = 3, dim: int = index_store.CURRENT_DIM, n_lists: int | None = None) -> DataFrame:
+    """What solved the ``k`` most similar tickets, for every ticket without a resolution.
 
-    The index is trained and tagged once and written, so later searches read
-    the vectors with their list ids.  ``nprobe`` defaults to a quarter of the
-    lists (at least 8), trading scored vectors for recall.
+    ``tickets`` has one row per ticket: ``row_id``, ``ticket_key``,
+    ``resolution`` and ``embedding``.  A resolution counts if it has a character
+    that isn't white space.
     """
-    index = stored_index(spark, tables_dir)
-    centroids, model = knn.train_ivf(index, dim=index_store.CURRENT_DIM, n_lists=n_lists)
-    out_dir = new_run_dir(spark, "ivf-index")
-    # Stored by list, so a search reads only the folders of the lists it probes.
-    knn.assign_lists(index, model, dim=index_store.CURRENT_DIM).write.mode("overwrite").partitionBy(
-        "list_id"
-    ).parquet(out_dir)
-    tagged = spark.read.parquet(out_dir)
-    probes = nprobe or max(8, len(centroids) // 4)
-    questions = tables.questions(spark, tables_dir)
-    found = knn.ivf_knn_search(
-        questions, tagged, 10, centroids=centroids, nprobe=probes,
-        item_col="vec_id", payload_cols=("row_id",), dim=index_store.CURRENT_DIM,
-    ).select(*HIT_COLUMNS)
-    found.write.parquet(f"{out_dir}-hits")
-    found = spark.read.parquet(f"{out_dir}-hits")
-    # Questions whose lists held too few vectors are searched exactly.
-    full = found.groupBy("query_id").count().where(F.col("count") >= 10).select("query_id")
-    short = questions.join(full, "query_id", "left_anti")
-    exact = knn.knn_search(short, tagged, 10, item_col="vec_id", payload_cols=("row_id",),
-                           dim=index_store.CURRENT_DIM).select(*HIT_COLUMNS)
-    return found.join(full, "query_id", "left_semi").select(*HIT_COLUMNS).unionByName(exact)
+    solved = F.coalesce(F.col("resolution").rlike(NON_WS), F.lit(False))
+    open_tickets, fixed = tickets.where(~solved), tickets.where(solved)
+    hits = nearest_join(open_tickets, fixed.withColumnRenamed("row_id", "solved_id"), k, left_id="row_id", right_id="solved_id", dim=dim, n_lists=n_lists)
+    # A ticket that solves a large share of the others is a hot key here; adaptive execution splits it.
+    named = hits.join(fixed.select(F.col("row_id").alias("solved_id"), F.col("ticket_key").alias("solved_key"), "resolution"), "solved_id")
+    return named.join(open_tickets.select(F.col("row_id").alias("query_id"), "ticket_key"), "query_id").select(
+        "ticket_key", "rank", "solved_key", "distance", "resolution")
+
+
+def suggest_ticket_resolutions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The resolutions of the three most similar solved tickets, for every indexed ticket that has none."""
+    newest = latest_versions(tables.tickets(spark, tables_dir).select("ticket_key", "row_id", "updated_at", "resolution"))
+    indexed = newest.join(stored_index(spark, tables_dir).select("row_id", "embedding"), "row_id")
+    out_dir = new_run_dir(spark, "indexed-tickets")
+    indexed.write.parquet(out_dir)
+    return suggest_resolutions(spark.read.parquet(out_dir))
 
 
 def fetch_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
