@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from ticketlens.functions.text import NON_WS
 from ticketlens.operators import cleaning, knn
 from ticketlens.operators.context import fetch_hits as attach_ticket_text
-from ticketlens.operators.embed import HashingEmbedder, embed_text
+from ticketlens.operators.embed import HashingEmbedder, embed_text, embedding_column
 from ticketlens.operators.joins import broadcast_bounded, ensure_parallel
 from ticketlens.operators.nearest_join import nearest_join
 from ticketlens.operators.versions import latest_versions
 from ticketlens.session import new_run_dir
-from ticketlens.sources import index_store, tables
+from ticketlens.sources import index_store, keyed_table, tables
 
 log = logging.getLogger(__name__)
 
@@ -121,6 +121,39 @@ def embed_tickets_offline(spark: SparkSession, tables_dir: str, out_dir: str | N
     return build_ticket_index(spark, tables_dir, out_dir).select("row_id", "embedding")
 
 
+REFRESHED_INDEX = "ticket_key string, row_id long, updated_at timestamp_ntz, cleaned_text string, embedding array<float>"
+
+
+def refresh_ticket_index(spark: SparkSession, root: str, batch: DataFrame, embedder=None, buckets: int = keyed_table.BUCKETS) -> list[int]:
+    """Bring the index up to date with a batch of raw ticket versions; returns the buckets rewritten.
+
+    The newest version of a key wins, whatever the order of arrival.  Its text is
+    embedded only if it differs from the text that the key has in the index.  A
+    key whose newest version cleans to nothing keeps a row without a vector, so
+    that an older version arriving late doesn't bring it back.
+    """
+
+    def merge(now: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        now = spark.createDataFrame([], REFRESHED_INDEX) if now is None else now
+        old, new = F.struct("old.updated_at", "old.row_id"), F.struct("new.updated_at", "new.row_id")
+        both = now.alias("old").join(latest_versions(incoming).alias("new"), "ticket_key", "full_outer")
+        takes_new = F.col("old.row_id").isNull() | F.coalesce(new > old, F.lit(False))
+        pick = lambda name: F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        rows = both.select("ticket_key", pick("row_id"), pick("updated_at"), pick("cleaned_text"),
+                           F.when(~takes_new | F.col("new.cleaned_text").eqNullSafe(F.col("old.cleaned_text")), F.col("old.embedding")).alias("known"))
+        changed = F.when((F.col("cleaned_text") != "") & F.col("known").isNull(), F.col("cleaned_text"))
+        return rows.withColumn("embedding", F.coalesce("known", embedding_column(changed, embedder, skip_null=True))).drop("known")
+
+    cleaned = ensure_parallel(batch).select("ticket_key", "row_id", "updated_at", cleaning.cleaned_text_column().alias("cleaned_text"))
+    return keyed_table.update(spark, root, cleaned, merge, "ticket_key", buckets)
+
+
+def indexed_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of a refreshed index that have a vector."""
+    index = keyed_table.read(spark, root)
+    return spark.createDataFrame([], REFRESHED_INDEX) if index is None else index.where(F.col("embedding").isNotNull())
+
+
 def build_kb_index(spark: SparkSession, tables_dir: str, out_dir: str, embedder=None) -> DataFrame:
     """Embed every knowledge-base document as it is (null as empty) and write the index."""
     embedder = embedder or HashingEmbedder()

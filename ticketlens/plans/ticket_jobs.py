@@ -17,8 +17,7 @@ from ticketlens.functions import text as tx
 from ticketlens.operators import cleaning, profile, versions
 from ticketlens.operators.joins import ensure_parallel
 from ticketlens.session import new_run_dir
-from ticketlens.sources import csv_export, tables
-from ticketlens.sources.versioned import commit, read_current
+from ticketlens.sources import csv_export, keyed_table, tables
 
 log = logging.getLogger(__name__)
 
@@ -148,8 +147,8 @@ def cleaned_versions(tickets: DataFrame) -> DataFrame:
     )
 
 
-def merge_cleaned_batch(spark: SparkSession, table_root: str, batch: DataFrame, version: int) -> bool:
-    """Upsert one batch of raw tickets into the by-key cleaned table.
+def merge_cleaned_batch(spark: SparkSession, table_root: str, batch: DataFrame, buckets: int = keyed_table.BUCKETS) -> list[int]:
+    """Upsert one batch of raw tickets into the by-key cleaned table; returns the buckets rewritten.
 
     Every version is cleaned where it is read, before the reduction by key:
     the regex chain then runs at the scan's parallelism, and the shuffle
@@ -157,21 +156,23 @@ def merge_cleaned_batch(spark: SparkSession, table_root: str, batch: DataFrame,
     fields.  A version that cleans to the empty string stays as a tombstone so
     that it still hides older versions; readers drop it.
     """
-    incoming = versions.latest_versions(cleaned_versions(ensure_parallel(batch)), "ticket_key")
-    current = read_current(spark, table_root)
-    merged = incoming if current is None else versions.merge_latest(current, incoming)
-    return commit(spark, table_root, merged.select(*CLEANED_BY_KEY), version)
+
+    def merge(now: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        merged = versions.latest_versions(incoming) if now is None else versions.merge_latest(now, incoming)
+        return merged.select(*CLEANED_BY_KEY)
+
+    return keyed_table.update(spark, table_root, cleaned_versions(ensure_parallel(batch)), merge, "ticket_key", buckets)
 
 
 def read_cleaned_by_key(spark: SparkSession, table_root: str) -> DataFrame:
-    current = read_current(spark, table_root)
+    current = keyed_table.read(spark, table_root)
     return current.where(F.col("cleaned_text") != "").select(*CLEANED_BY_KEY)
 
 
 def merge_cleaned_tickets(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """The cleaned retrieval table kept by ticket key, newest version merged in."""
     table_root = table_root or new_run_dir(spark, "cleaned-by-key")
-    merge_cleaned_batch(spark, table_root, tables.tickets(spark, tables_dir), version=1)
+    merge_cleaned_batch(spark, table_root, tables.tickets(spark, tables_dir))
     return read_cleaned_by_key(spark, table_root)
 
 

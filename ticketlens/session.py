@@ -138,6 +138,12 @@ def write_bytes_file(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself, through Hadoop's file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (commit pointers) through Hadoop's file system."""
     write_bytes_file(spark, path, text.encode("utf-8"))
@@ -172,6 +178,7 @@ __all__ = [
     "path_exists",
     "is_directory",
     "write_bytes_file",
+    "delete_folder",
     "write_text_file",
     "read_text_file",
 ]
