@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from ticketlens.plans import insight_jobs, profile_jobs, search_jobs, ticket_jobs
+from ticketlens.plans import insight_jobs, profile_jobs, resolution_times, search_jobs, ticket_jobs
 
 CASES = {
     "compose_labeled_text": (ticket_jobs.compose_labeled_text, ticket_jobs.COMPOSE_LABELED_TEXT_SQL),
@@ -30,6 +30,7 @@ CASES = {
     "validate_ticket_index": (search_jobs.validate_ticket_index, search_jobs.VALIDATE_TICKET_INDEX_SQL),
     "knn_search": (search_jobs.knn_search, search_jobs.KNN_SEARCH_SQL),
     "knn_search_k10": (search_jobs.knn_search_k10, search_jobs.KNN_SEARCH_K10_SQL),
+    "resolution_time_drivers": (resolution_times.resolution_time_drivers, resolution_times.RESOLUTION_TIME_DRIVERS_SQL),
     "insight_log_read": (insight_jobs.insight_log_read, insight_jobs.INSIGHT_LOG_READ_SQL),
     "insight_log_latest": (insight_jobs.insight_log_latest, insight_jobs.INSIGHT_LOG_LATEST_SQL),
 }

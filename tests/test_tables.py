@@ -156,6 +156,19 @@ def test_insight_log_append(spark, tables_dir, tmp_path):
     assert len(stamps) == 1 and _parse(stamps.pop()) is not None
 
 
+def test_log_times_are_local_in_every_time_zone(spark):
+    # 02:30 doesn't exist on this day in Berlin.
+    log = spark.createDataFrame([("2024-03-31 02:30:00", "q", "i"), ("2024-02-30 01:00:00", "q", "i")], "logged_at string, query string, insight string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        typed = insight_log.typed_log(log)
+        assert typed.schema["logged_at"].dataType.typeName() == "timestamp_ntz"
+        assert [r.logged_at for r in typed.collect()] == [dt.datetime(2024, 3, 31, 2, 30), None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_log_append_twice_keeps_both(spark, tmp_path):
     path = str(tmp_path / "log")
     # A made-up answer with an empty insight for the test.
