@@ -6,9 +6,10 @@ so only these are joined.  Lengths and positions rule out further pairs, then
 counts of the sets' parts do, and what is left is compared exactly, once.
 
 A group of thousands of near copies has millions of pairs, all of which say
-the same.  So each n-gram first offers one partner to all sets that hold it.
-Only n-grams that still join sets from different groups offer another, and in
-the end all pairs between different groups.
+the same.  So each n-gram first offers one partner to all sets that hold it: the
+one nearest to what they have in common, which most of a group link with.  Only
+n-grams that still join sets from different groups offer another, and in the
+end all pairs between different groups.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.components import add_links
@@ -26,7 +27,9 @@ from ticketlens.session import ship_package
 #: Ranges of hashes in which each set's n-grams are counted.
 PARTS = 64
 #: Turns in which each n-gram offers one partner; then all pairs that are left are compared.
-TURNS = 4
+TURNS = 2
+#: Offered partners that a set is compared with in one turn, those of most of its n-grams first.
+PARTNERS = 8
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -68,9 +71,9 @@ def shingle_prefixes(docs: DataFrame, id_col: str, text_col: str, width: int, pe
 
 
 def may_match(a: str, b: str, percent: int) -> Column:
-    """Length and positional filter for two rows that share an n-gram."""
+    """Length and positional filter for two sets that share an n-gram; a similar pair passes at the first n-gram that it shares."""
     n, m, i, j = (F.col(f"{x}.{y}") for y in ("n", "pos") for x in (a, b))
-    most = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
+    most = F.least(n - i, m - j)
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (most * (100 + percent) >= (n + m) * percent)
 
 
@@ -127,12 +130,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     roots = tried = sets = None
     for turn in range(TURNS + 1):
         labelled = members.withColumn("root", F.col("set_id")) if roots is None else members.join(roots, members.set_id == roots.node, "left").select(members["*"], F.coalesce("root", "set_id").alias("root"))
-        partner = F.min_by(F.struct("set_id", "n", "pos", "root"), F.xxhash64(F.lit(turn), "set_id"))
+        # First the set with the fewest rarer n-grams, as it is nearest to what all have in common, then any.
+        partner = F.min_by(F.struct("set_id", "n", "pos", "root"), F.struct(F.col("pos") * F.lit(int(turn == 0)), F.xxhash64(F.lit(turn), "set_id")))
         open_grams = labelled.groupBy("gram").agg(partner.alias("y"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         x = labelled.select("gram", F.struct("set_id", "n", "pos", "root").alias("x"))
         if turn < TURNS:
             pairs = x.join(open_grams.select("gram", "y"), "gram").where(F.col("x.root") != F.col("y.root")).where(may_match("x", "y", percent))
-            pairs = pairs.groupBy("x.set_id").agg(F.mode("y.set_id").alias("other"))
+            offers = pairs.groupBy("x.set_id", F.col("y.set_id").alias("other")).agg(F.count(F.lit(1)).alias("times"))
+            best = Window.partitionBy("set_id").orderBy(F.desc("times"), "other")
+            pairs = offers.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PARTNERS)
         else:
             x = x.join(open_grams.select("gram"), "gram", "left_semi")
             pairs = x.join(x.withColumnRenamed("x", "y"), "gram").where(F.col("x.root") < F.col("y.root")).where(may_match("x", "y", percent)).select("x.set_id", F.col("y.set_id").alias("other"))
