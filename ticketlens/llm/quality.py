@@ -73,7 +73,8 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     """``language``, ``block``, ``gram``, ``n`` over all texts."""
 
     def count(key, table):
-        found = [np.unique(text_grams(piece), return_counts=True) for piece in pieces(as_bytes(unpacked(table).column("text").combine_chunks()))]
+        found = [np.unique(text_grams(piece), return_counts=True) for piece in pieces(as_bytes(unpacked(table).column("text")))]
+        pa.default_memory_pool().release_unused()
         grams, n = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.argsort(grams, kind="stable")
         grams, n = grams[order], n[order]
@@ -181,16 +182,26 @@ FIRST_BYTES = bytes(b for b in range(256) if not 0x80 <= b < 0xC0)
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+def in_order(packed_scores: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A block's n-grams, sorted, and their surprises.  What sorting took is given back before texts are unpacked."""
+    scores = unpacked(packed_scores)
+    # A block without words has no n-grams.
+    grams, surprise = (scores.column(c).to_numpy() for c in ("gram", "surprise")) if scores else (np.empty(0, np.int64), np.empty(0, np.float32))
+    del scores
+    order = np.argsort(grams)
+    grams = grams[order]
+    return grams, surprise[order]
+
+
 def measure(texts: DataFrame, surprises: DataFrame) -> DataFrame:
     """``id``, ``text_key``, ``lang``, the plain measures and ``surprise`` (null without words) of each text."""
 
     def rows(key, table, scores):
-        table, scores = unpacked(table), unpacked(scores)
-        # A block without words has no n-grams.
-        grams, surprise = (scores.column(c).to_numpy() for c in ("gram", "surprise")) if scores else (np.empty(0, np.int64), np.empty(0, np.float32))
-        order = np.argsort(grams)
-        grams, surprise = grams[order], surprise[order]
-        texts = as_bytes(table.column("text").combine_chunks())
+        grams, surprise = in_order(scores)
+        pa.default_memory_pool().release_unused()
+        table = unpacked(table)
+        texts = as_bytes(table.column("text"))
+        table = table.drop_columns("text")
         found, means = [], []
         for piece in pieces(texts):
             sums = np.cumsum(np.append(0.0, surprise[np.searchsorted(grams, text_grams(piece))]))
