@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.llm.text import as_bytes, saved, text_key
+from ticketlens.llm.text import as_bytes, discard, saved, text_key
 from ticketlens.session import ship_package
 
 #: Bytes in an n-gram; up to seven fit into a signed 64-bit number as they are, so no two n-grams share a value.
@@ -109,7 +109,9 @@ def train(counts: DataFrame) -> DataFrame:
         if chances is not None:
             rows = rows.withColumn("ending", F.col("gram") % 256 ** (k - 1)).join(chances.toDF("language", "ending", "lower"), ["language", "ending"])
             lower = F.col("lower")
+        done = [counted] if chances is None else [counted, chances]
         chances = saved(rows.select("language", "gram", ((F.col("n") - F.col("discount") + F.col("left_over") * lower) / F.col("total")).alias("chance")), "chances")
+        discard(*done)
     return chances
 
 
@@ -227,7 +229,11 @@ def judge(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_
     ship_package(docs.sparkSession)
     texts = in_blocks(docs, id_col, lang_col, text_col)
     counts = saved(gram_counts(texts), "block-grams")
-    found = saved(measure(texts, by_block(counts, train(counts))), "measures")
+    chances = train(counts)
+    surprises = by_block(counts, chances)
+    discard(counts, chances)
+    found = saved(measure(texts, surprises), "measures")
+    discard(surprises)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     found = found.withColumn("base_failed", failed)
     quartiles = found.where("not base_failed").groupBy("lang").agg(F.percentile_approx("surprise", [0.25, 0.75], 10_000).alias("q"))

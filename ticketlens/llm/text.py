@@ -8,6 +8,7 @@ tab, form feed and carriage return.  ``bytes.split``, ``bytes.strip`` and
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.session import new_run_dir
+from ticketlens.session import delete_folder, new_run_dir
 
 SPACES = " \t\n\x0b\f\r"
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -118,10 +119,22 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+#: Where the tables lie that ``saved`` wrote in this process.
+WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read again: computed once, and no longer tied to its executors."""
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     # The shuffle files behind what is written now go when the driver's garbage does.
     df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    WRITTEN[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` returned, once all that is made from them has been written itself."""
+    for table in tables:
+        delete_folder(table.sparkSession, WRITTEN.pop(table))
