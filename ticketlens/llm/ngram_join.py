@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.components import add_links
-from ticketlens.llm.text import as_bytes, count_hashes, distinct, hash_windows, saved, slot_of, spread_over, text_key, word_hashes
+from ticketlens.llm.text import as_bytes, count_hashes, discard, distinct, hash_windows, saved, slot_of, spread_over, text_key, word_hashes
 from ticketlens.session import ship_package
 
-#: Ranges of hashes in which each set's n-grams are counted.
+#: A set's n-grams are counted in at least so many ranges of hashes, and in one for every four to eight n-grams.
 PARTS = 64
 #: Turns in which each n-gram offers one partner; then all pairs that are left are compared.
 TURNS = 2
@@ -42,6 +42,18 @@ def set_id(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
 
 
+def counts_by_range(grams: np.ndarray) -> bytes:
+    """How many of a set's n-grams lie in each of equal ranges of hashes, a byte for each range."""
+    bits = max(PARTS, len(grams) // 4).bit_length() - 1
+    return np.minimum(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=2**bits), 255).astype(np.uint8).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """So many n-grams at least are in only one of two sets, by their ``counts_by_range``."""
+    x, y = (np.frombuffer(c, np.uint8).astype(np.int64) for c in sorted((x, y), key=len))
+    return int(np.abs(x - np.minimum(y.reshape(len(x), -1).sum(axis=1), 255)).sum())
+
+
 def shingle_prefixes(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
     """Each document's set id, set size and rarest n-grams; ``lanes`` tells over how many tasks an n-gram's rows are spread."""
     # n-grams that share a slot of the counts only change the order, not the result.
@@ -58,7 +70,7 @@ def shingle_prefixes(docs: DataFrame, id_col: str, text_col: str, width: int, pe
                 first = np.lexsort((own, n))[: len(own) - (percent * len(own) + 99) // 100 + 1] if len(own) else []
                 sizes.append(len(own))
                 ids.append(set_id(own))
-                parts.append(np.minimum(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=PARTS), 255).astype(np.uint8).tobytes())
+                parts.append(counts_by_range(own))
                 grams.append(own[first].view(np.int64))
                 lanes.append((n[first] // usual + 1).astype(np.int32))
             ends = np.cumsum([0, *map(len, grams)], dtype=np.int32)
@@ -82,10 +94,10 @@ def likely_pairs(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
 
     def check(batches):
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int64) for c in ("x", "y"))
+            apart = np.fromiter(map(least_difference, batch.column("x").to_pylist(), batch.column("y").to_pylist()), np.int64, len(batch))
             total = batch.column("n").to_numpy() + batch.column("m").to_numpy()
             least = -(-percent * total // (100 + percent))
-            yield batch.select(["a", "b"]).filter(pa.array(np.abs(x - y).sum(axis=1) <= total - 2 * least))
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= total - 2 * least))
 
     left, right = (parts.select(F.col("set_id").alias(k), F.col("parts").alias(v), F.col("n").alias(n)) for k, v, n in (("a", "x", "n"), ("b", "y", "m")))
     return pairs.join(left, "a").join(right, "b").mapInArrow(check, "a long, b long")
@@ -126,8 +138,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         ) WHERE low != high OR lane IS NOT NULL""")
     members = saved(spread, "shared-shingles")
     parts = saved(all_sets.select("set_id", "n", "parts").join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"]), "parts")
+    prefixes, all_sets = all_sets, saved(all_sets.select("id", "text_key", "n", "set_id"), "set-ids")
+    discard(prefixes)
 
     roots = tried = sets = None
+    used = [members, parts]
     for turn in range(TURNS + 1):
         labelled = members.withColumn("root", F.col("set_id")) if roots is None else members.join(roots, members.set_id == roots.node, "left").select(members["*"], F.coalesce("root", "set_id").alias("root"))
         # First the set with the fewest rarer n-grams, as it is nearest to what all have in common, then any.
@@ -144,16 +159,19 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             pairs = x.join(x.withColumnRenamed("x", "y"), "gram").where(F.col("x.root") < F.col("y.root")).where(may_match("x", "y", percent)).select("x.set_id", F.col("y.set_id").alias("other"))
         pairs = pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
         pairs = saved(likely_pairs(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), parts, percent), "pairs")
+        used.append(pairs)
         if pairs.isEmpty():
             continue
         # Whole sets are fetched only for what is left, which is few documents after the first turn.
         wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
         fetched = shared_sets(docs, all_sets, wanted if sets is None else wanted.join(sets, "set_id", "left_anti"), id_col, text_col, width)
+        used.append(fetched)
         sets = fetched if sets is None else sets.union(fetched)
-        found = saved(similar_pairs(pairs, sets, percent), "similar")
+        found = saved(similar_pairs(pairs, sets.join(wanted, "set_id", "left_semi"), percent), "similar")
         tried = pairs if tried is None else tried.union(pairs)
         if not found.isEmpty():
             roots = add_links(roots, found)
+    discard(*used)
 
     root = F.when(F.col("n") > 0, F.col("set_id"))
     result = all_sets.select("id", "text_key", "n", root.alias("group"))
