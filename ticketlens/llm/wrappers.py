@@ -39,6 +39,10 @@ REGIONS = set("article main section div nav header footer aside form menu dialog
 ASIDE_TAGS = set("nav header footer aside form menu dialog".split())
 ASIDE_WORDS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu nav
 navbar navigation newsletter notice pager pagination popup promo related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that say nothing on their own, as in ``comments-area``.
+PLAIN_WORDS = set("area articles bar block box buttons container content group icons inner items links list outer post posts section slot top unit wrap wrapper".split())
+#: Elements without text of their own for the reader; what stands around them is one text.
+SILENT = set("script style noscript template".split())
 ROOMS = ("article", "main")
 #: The shortest run of tags and texts that comes twice or more in a row.
 TANDEM = re.compile(r"(.{1,12}?)\1+", re.S)
@@ -46,7 +50,7 @@ TANDEM = re.compile(r"(.{1,12}?)\1+", re.S)
 
 def parts(page: str):
     """``(path, tag, text)`` for each tag and text in page order; ``path`` are the open regions, None within what isn't the article."""
-    page = HIDDEN.sub(" ", page)
+    page = HIDDEN.sub(lambda m: "" if m[0].startswith("<!--") or (m[2] or "").lower() in SILENT else " ", page)
     tags = list(TAG.finditer(page))
     around = around_rooms(tags)
     path: list[tuple[str, bool]] = []
@@ -62,7 +66,7 @@ def parts(page: str):
                 path = path if last is None else path[:last]
             elif not tag[2].endswith("/"):
                 words = " ".join(filter(None, (x for m in NAMES.finditer(tag[2]) for x in m.groups()))).lower().replace("/", " ")
-                aside = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+                aside = name in ASIDE_TAGS or names_aside(words, any(open_name.split(".")[0] == "article" for open_name, _ in path))
                 path.append((f"{name}.{words}" if words else name, aside and name != "body" and tag.start() not in around))
         if name:
             yield regions(path), name, None
@@ -70,6 +74,19 @@ def parts(page: str):
         yield regions(path), None, page[at:]
 
 
+def names_aside(names: str, in_article: bool) -> bool:
+    """Whether an element's class, id and role mark it as not the article.
+
+    One word is enough outside an article.  Within one, ``related-work`` may be a
+    section's own heading, so a name counts only if all of its words say so.
+    """
+    for name in names.split():
+        words = set(re.findall("[a-z]+", name))
+        if not ASIDE_WORDS.isdisjoint(words) and not (in_article and words - ASIDE_WORDS - PLAIN_WORDS):
+            return True
+    return False
+
+
 def around_rooms(tags: list[re.Match]) -> set[int]:
     """Where the page's main elements and its first article start, and all elements around them.
 
@@ -136,11 +153,14 @@ def fold(items: list) -> list:
     line = [code(item) for item in items]
     first = dict(zip(range(len(line)), items, strict=True))
     text, places = "".join(line), list(range(len(line)))
-    while found := TANDEM.search(text):
+    at = 0
+    while found := TANDEM.search(text, at):
         group = ["+", *(slot(known[sign]) for sign in found[1])]
         sign = code(group)
         places[found.start() : found.end()] = [None]
         text = text[: found.start()] + sign + text[found.end() :]
+        # What is new can only complete a run that starts a little before it.
+        at = max(0, found.start() - 24)
         if text[found.start() + 1 : found.start() + 2] == sign:
             text, places = text[: found.start()] + text[found.start() + 1 :], places[: found.start()] + places[found.start() + 1 :]
     return [known[sign] if place is None else first[place] for sign, place in zip(text, places, strict=True)]
