@@ -48,8 +48,13 @@ def ngram_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in each document: how many of each usual form, and where all of them lie."""
     found = find_secrets(read_table(spark, tables_dir, "documents"))
-    number = {kind: F.size(F.filter("forms", lambda x, k=k: x.kind == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS[:3])}
-    return found.select(F.col("id").alias("doc_id"), *number.values(), F.sha2(span_list("forms"), 256).alias("base_sha256"), span_list("spans").alias("spans"))
+    numbers = [count_kind("forms", kind).alias(f"n_{kind}") for kind in KINDS[:3]]
+    return found.select(F.col("id").alias("doc_id"), *numbers, F.sha2(span_list("forms"), 256).alias("base_sha256"), span_list("spans").alias("spans"))
+
+
+def count_kind(spans: str, kind: str) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda x: x.kind == KINDS.index(kind))).cast("long")
 
 
 def span_list(spans: str) -> Column:
