@@ -102,3 +102,15 @@ def test_rows_without_neighbours_and_odd_vectors(spark):
     assert sorted(got) == [(1, 1, 9), (1, 2, 7), (1, 3, 8), (2, 1, 7), (2, 2, 8), (2, 3, 9)]
     assert nj.nearest_join(left, right.limit(0), 3, left_id="a", right_id="b", dim=2).count() == 0
     assert nj.nearest_join(left.limit(0), right, 3, left_id="a", right_id="b", dim=2).count() == 0
+
+
+def test_rows_of_a_crowd_are_not_sent_more_often_as_it_grows(spark, monkeypatch):
+    """Random rows are all about as far apart, so true neighbours lie in many lists."""
+    random, sent = np.random.default_rng(3), []
+    frame = lambda n, name: spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(random.normal(size=(n, 24)))], f"{name} long, embedding array<float>")
+    meet = nj.meet
+    monkeypatch.setattr(nj, "ROWS_PER_LIST", 10)
+    monkeypatch.setattr(nj, "meet", lambda left, *rest: sent.append(left.count()) or meet(left, *rest))
+    found = nj.nearest_join(frame(60, "a"), frame(4000, "b"), 3, left_id="a", right_id="b", dim=24)
+    assert found.count() == 180
+    assert sent[0] <= 60 * 64

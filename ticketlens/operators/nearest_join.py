@@ -30,10 +30,12 @@ from ticketlens.session import new_run_dir, ship_package
 
 #: Right rows a list has on average, until there are ``MOST_LISTS`` lists.
 ROWS_PER_LIST = 256
-#: The centres sent to every task: at most 12 MB of 384 doubles each.
-MOST_LISTS = 4096
-#: Rows of one side that a task compares with as many of the other.
-SLICE_ROWS = 8192
+#: A left row is sent once to each list it visits.  In a crowd of rows that are all about
+#: as far apart, neighbours lie in any of its lists, so with lists of a fixed size every row
+#: would be sent more often the larger the crowd grows.
+MOST_LISTS = 64
+#: Rows of one side that a task compares with as many of the other: 25 MB of 384 floats each.
+SLICE_ROWS = 16_384
 #: Rows that the centres are fitted on, and left rows whose true neighbours are looked up.
 FITTED_ROWS = 50_000
 MEASURED_ROWS = 400
@@ -105,10 +107,12 @@ def meet(left: DataFrame, right: DataFrame, k: int, dim: int) -> DataFrame:
     left = left.join(cuts, "list").withColumn("left_slice", own("left_cuts")).withColumn("right_slice", every("right_cuts"))
     right = right.join(cuts, "list").withColumn("right_slice", own("right_cuts")).withColumn("left_slice", every("left_cuts"))
 
+    found = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("distance", pa.float64())])
+
     def compare(a: pa.Table, b: pa.Table) -> pa.Table:
         asked = a.column("id").to_numpy(), knn.vectors_of(a.column("vector"), dim)
         score = knn.block_scorer(*asked, k, dim, "id", "vector", ())
-        return pa.Table.from_batches(score(b.select(["id", "vector"]).combine_chunks().to_batches()))
+        return pa.Table.from_batches(score(b.select(["id", "vector"]).to_batches()), found)
 
     columns = [*keys, "id", "vector"]
     return left.select(columns).groupBy(keys).cogroup(right.select(columns).groupBy(keys)).applyInArrow(compare, "query_id long, id long, distance double")
