@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -156,3 +159,21 @@ def test_stored_index_is_built_once_and_rejects_other_embedders(spark, small_dir
     assert sorted(first) == sorted(again) and len(first) == 10 and {r["question_id"] for r in first} == {1}
     rejected = {r["question_id"]: r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert rejected == {2: "model", 3: "dimension", 4: "value", 5: "dimension"}
+
+
+def test_memory_of_a_search_task_does_not_follow_the_questions():
+    random = np.random.default_rng(2)
+    questions, vectors = random.normal(size=(3000, 16)).astype(np.float32), random.normal(size=(10_000, 16)).astype(np.float32)
+    column = pa.ListArray.from_arrays(pa.array(np.arange(10_001, dtype=np.int32) * 16), pa.array(vectors.ravel()))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(10_000)), column], ["item", "embedding"])
+    score = knn.block_scorer(np.arange(3000), questions, 5, 16, "item", "embedding", ())
+    tracemalloc.start()
+    found = pa.Table.from_batches(score(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The scores of all pairs would take 240 MB.
+    assert peak < 64e6
+    hits = found.column("item").to_numpy().reshape(3000, 5)
+    for q in range(0, 3000, 97):
+        distance = ((questions[q].astype(float) - vectors.astype(float)) ** 2).sum(1)
+        assert hits[q].tolist() == np.argsort(distance)[:5].tolist()
