@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -114,3 +115,16 @@ def test_rows_of_a_crowd_are_not_sent_more_often_as_it_grows(spark, monkeypatch)
     found = nj.nearest_join(frame(60, "a"), frame(4000, "b"), 3, left_id="a", right_id="b", dim=24)
     assert found.count() == 180
     assert sent[0] <= 60 * 64
+
+
+def test_memory_for_placing_rows_in_lists():
+    random = np.random.default_rng(4)
+    rows, centres = random.normal(size=(10_000, 8)).astype(np.float32), random.normal(size=(1000, 8))
+    tracemalloc.start()
+    lists = nj.list_order(rows, centres, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The distances of all rows from all centres would take 80 MB.
+    assert peak < 64e6
+    for k in range(0, 10_000, 501):
+        assert lists[k].tolist() == np.argsort(((rows[k] - centres) ** 2).sum(1))[:2].tolist()

@@ -36,6 +36,8 @@ ROWS_PER_LIST = 256
 MOST_LISTS = 64
 #: Rows of one side that a task compares with as many of the other: 25 MB of 384 floats each.
 SLICE_ROWS = 16_384
+#: Rows whose nearest lists are looked up at once.
+PLACED_ROWS = 2048
 #: Rows that the centres are fitted on, and left rows whose true neighbours are looked up.
 FITTED_ROWS = 50_000
 MEASURED_ROWS = 400
@@ -62,8 +64,11 @@ def fit_centres(rows: DataFrame, n_lists: int) -> np.ndarray:
 
 def list_order(vectors: np.ndarray, centres: np.ndarray, most: int) -> np.ndarray:
     """The ``most`` nearest lists of each vector, nearest first."""
-    distance = np.einsum("ij,ij->i", centres, centres) - 2 * np.nan_to_num(vectors, posinf=0, neginf=0) @ centres.T
-    return np.argsort(distance, axis=1, kind="stable")[:, :most]
+    norms, found = np.einsum("ij,ij->i", centres, centres), np.empty((len(vectors), min(most, len(centres))), np.int32)
+    for at in range(0, len(vectors), PLACED_ROWS):
+        part = np.nan_to_num(vectors[at:at + PLACED_ROWS].astype(np.float64), posinf=0, neginf=0)
+        found[at:at + PLACED_ROWS] = np.argsort(norms - 2 * part @ centres.T, axis=1, kind="stable")[:, :most]
+    return found
 
 
 def deal(df: DataFrame, centres: np.ndarray, visits: int) -> DataFrame:
@@ -75,7 +80,8 @@ def deal(df: DataFrame, centres: np.ndarray, visits: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             lists = list_order(knn.vectors_of(batch.column("vector"), shared.value.shape[1]), shared.value, visits)
-            yield batch.append_column("lists", pa.array(lists.astype(np.int32).tolist(), pa.list_(pa.int32())))
+            ends = np.arange(len(lists) + 1, dtype=np.int32) * lists.shape[1]
+            yield batch.append_column("lists", pa.ListArray.from_arrays(pa.array(ends), pa.array(lists.ravel())))
 
     found = df.select("id", "vector").mapInArrow(rows, "id long, vector array<float>, lists array<int>")
     return found.select("id", "vector", F.explode("lists").alias("list"))
