@@ -34,8 +34,8 @@ ROWS_PER_LIST = 256
 #: as far apart, neighbours lie in any of its lists, so with lists of a fixed size every row
 #: would be sent more often the larger the crowd grows.
 MOST_LISTS = 64
-#: Rows of one side that a task compares with as many of the other: 25 MB of 384 floats each.
-SLICE_ROWS = 16_384
+#: Rows of one side that a task compares with as many of the other: 50 MB of 384 floats each.
+SLICE_ROWS = 32_768
 #: Rows whose nearest lists are looked up at once.
 PLACED_ROWS = 2048
 #: Rows that the centres are fitted on, and left rows whose true neighbours are looked up.
