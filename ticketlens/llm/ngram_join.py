@@ -199,5 +199,19 @@ def shared_sets(docs: DataFrame, all_sets: DataFrame, set_ids: DataFrame, id_col
             grams = [shingle_set(text, width).tobytes() for text in as_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(grams, pa.binary())], ["set_id", "grams"])
 
-    at = docs[id_col].eqNullSafe(F.col("at.id")) & (text_key(docs[text_col]) == F.col("at.text_key"))
-    return saved(docs.join(wanted, at).select("set_id", docs[text_col].alias("text")).mapInArrow(rows, "set_id long, grams binary"), "sets")
+    texts = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
+    at = F.col("id").eqNullSafe(F.col("at.id")) & (F.col("text_key") == F.col("at.text_key"))
+    found = likely_members(texts, wanted.select("at.*")).join(wanted, at)
+    return saved(found.select("set_id", "text").mapInArrow(rows, "set_id long, grams binary"), "sets")
+
+
+def likely_members(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``id`` and ``text_key`` are in ``wanted``, and a few others, without a shuffle of the texts.
+
+    Every task gets a table of 2**24 bits, one for all rows whose hashes have the
+    same first 18 and last 6 bits, so its size doesn't grow with the number of rows.
+    """
+    key = F.xxhash64("id", "text_key")
+    first, last = F.shiftrightunsigned(key, 46), key.bitwiseAND(63).cast("int")
+    marks = wanted.groupBy(first.alias("first")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), last)).alias("marks"))
+    return texts.join(F.broadcast(marks), first == F.col("first")).where(F.getbit("marks", last) == 1).select(texts["*"])
