@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from ticketlens.llm.alignment import align_tokens
+from ticketlens.llm.alignment import align_tokens, align_units, load_tokenizers
 from ticketlens.llm.perfect_hash import PerfectHash
 
 
@@ -81,3 +81,16 @@ def test_perfect_hash_numbers_keys_without_gaps():
     assert sorted(number(keys)) == list(range(len(keys)))
     assert sum(bits.nbytes for bits, _ in number.levels) * 8 < 4 * len(keys)
     assert len(PerfectHash(keys[:0])(keys[:5])) == 5
+
+
+def test_groups_of_units(files):
+    both = load_tokenizers(*files)
+    units = [" hello", "\nab", " straße", "▁x"]
+    found = align_units(units, both).group_texts(both.names)
+    for unit, groups in zip(units[:3], found):
+        assert groups[-1] == ";"
+        sides = [[list(map(int, side.split(","))) for side in group.split("|")] for group in groups[:-1].split(";")]
+        assert all(b"".join(both.bytes_a[i] for i in a) == b"".join(both.bytes_b[i] for i in b) for a, b in sides)
+        assert b"".join(both.bytes_a[i] for a, _ in sides for i in a) == unit.encode()
+    assert found[3] is None
+    assert align_units([], both).group_texts(both.names) == []

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import cache
 from itertools import chain
@@ -75,6 +76,8 @@ class Tokenizers:
             raise ValueError(f"{piece_file} has pieces that go on over a space or newline")
         self.bytes_b = [bytes([int(name[3:-1], 16)]) if self.pieces.is_byte(i) else name.replace(SPACE_MARK, " ").encode() for i, name in enumerate(names)]
         self.sizes_a, self.sizes_b = (np.fromiter(map(len, spelled), np.int64, len(spelled)) for spelled in (self.bytes_a, self.bytes_b))
+        #: Every id with a comma behind it, then with a bar, then with a semicolon.
+        self.names = pa.array([f"{i}{sign}" for sign in ",|;" for i in range(max(len(ranks), len(names)))], pa.large_string())
 
     def encode(self, text: str) -> tuple[list[int], list[int]] | None:
         """The ids of both, or None if the tokens of one don't spell the text."""
@@ -85,9 +88,8 @@ class Tokenizers:
         return (a, b) if b"".join(map(self.bytes_a.__getitem__, a)) == spelled == b"".join(map(self.bytes_b.__getitem__, b)) else None
 
     def encode_units(self, units: list[str]) -> list[tuple[list[str], tuple[list[int], list[int]] | None]]:
-        """Units and the ids of both tokenizers; those that may stand behind each other are encoded as one text."""
-        alone = sum(map(stands_alone, units))
-        joined = len(units) - alone
+        """Units, those that stand alone last, and the ids of both tokenizers; the others are encoded as one text."""
+        joined = bisect_left(units, True, key=stands_alone)
         stretches = [units[k : min(k + STRETCH, joined)] for k in range(0, joined, STRETCH)] + [[unit] for unit in units[joined:]]
         found = [(stretch, self.encode("".join(stretch))) for stretch in stretches]
         for k, (stretch, ids) in reversed(list(enumerate(found))):
@@ -119,14 +121,20 @@ class Aligned:
     cuts: list[np.ndarray]  # tokens of A and of B up to the end of each group
     ends: np.ndarray  # per unit: tokens of A, tokens of B, groups and links up to its end
 
-    def group_texts(self) -> list[str | None]:
-        """The groups of each unit, or None if it isn't spelled."""
-        names_a, names_b, from_a, from_b, groups = list(map(str, self.a.tolist())), list(map(str, self.b.tolist())), 0, 0, []
-        for to_a, to_b in zip(*(cuts.tolist() for cuts in self.cuts)):
-            groups.append(",".join(names_a[from_a:to_a]) + "|" + ",".join(names_b[from_b:to_b]))
-            from_a, from_b = to_a, to_b
-        starts = [0, *self.ends[:, 2].tolist()]
-        return [";".join(groups[start:end]) if spelled else None for start, end, spelled in zip(starts, starts[1:], self.good.tolist())]
+    def group_texts(self, names: pa.Array) -> list[str | None]:
+        """The groups of each unit, each with a semicolon behind it, or None if the unit isn't spelled; ``names`` is ``Tokenizers.names``."""
+        (to_a, to_b), ids = self.cuts, len(names) // 3
+        # A group's tokens of A come first, then those of B; the last of each has another sign behind it.
+        order = np.empty(len(self.a) + len(self.b), np.int64)
+        order[np.arange(len(self.a)) + np.repeat(np.append(0, to_b)[:-1], np.diff(to_a, prepend=0))] = self.a
+        order[np.arange(len(self.b)) + np.repeat(to_a, np.diff(to_b, prepend=0))] = self.b
+        order[to_a + np.append(0, to_b)[:-1] - 1] += ids
+        order[to_a + to_b - 1] += 2 * ids
+        written = names.take(pa.array(order))
+        _, places, letters = written.buffers()
+        ends = np.frombuffer(places, np.int64, len(order) + 1)[np.append(0, self.ends[:, :2].sum(1))]
+        texts = pa.LargeStringArray.from_buffers(len(self.good), pa.py_buffer(ends), letters).to_pylist()
+        return [text if spelled else None for text, spelled in zip(texts, self.good.tolist())]
 
 
 def align_units(units: list[str], both: Tokenizers) -> Aligned:
@@ -300,13 +308,13 @@ def add_part(shared, files: tuple[str, str], last: bool):
                 best = here & (n == counts.best[np.minimum(more.link_a, len(counts.best) - 1)])
                 own = np.diff(more.ends, axis=0, prepend=np.zeros((1, 4), np.int64))
                 numbers = np.concatenate([numbers, np.column_stack([own, sums(np.stack([best, n], 1), more.ends[:, 3])])])
-                groups += more.group_texts()
+                groups += more.group_texts(both.names)
                 total, starts, texts = sums(numbers[rows], stops), [0, *stops.tolist()], []
                 for k, row in enumerate(np.split(rows, stops[:-1])):
                     own = list(map(groups.__getitem__, row.tolist()))
                     if None in own:
                         total[k], own = 0, []
-                    texts.append(";".join(own))
+                    texts.append("".join(own)[:-1])
                 n_best, count_sum = (part.column(name).to_numpy() + total[:, k] for k, name in ((4, "n_best"), (5, "count_sum")))
                 kept = ["id", "text_key"] if last else ["id", "text_key", "text"]
                 columns = [*(part.column(name) for name in kept), pa.array(n_best), pa.array(count_sum)]
