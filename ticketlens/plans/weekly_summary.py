weekly_it_summary: score only sentences that can be among the best

Symptom: The summary shuffled many times more data than it read, most of it one row for every word of every sentence.
Evidence: With 150,000 tickets (14 MB), 249 MB were shuffled. 109 MB were words sent to their weights and 66 MB were words sent back to their sentences.
Fix: The 100 most frequent words of each week are broadcast. They give each sentence a lowest and a highest score where it lies, and only sentences that can still be among the three best have their words shuffled. Above 64 MB the table of frequent words is joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1073 -> 650 s, shuffle 1.58 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 906 -> 152 MB; at 6 GB of input CPU 4898 -> 2355 s, shuffle 8.07 -> 2.01 GB, spill 0.16 -> 0.00 GB, read 2.45 -> 2.76 GB, longest task 162 -> 69 s, peak JVM execution memory of a task 1108 -> 504 MB; with hot keys, at 1 GB of input CPU 1066 -> 625 s, shuffle 1.58 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 906 -> 152 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.text import WS, strip_ws
 from ticketlens.operators.cleaning import cleaned_text_column
-from ticketlens.operators.joins import ensure_parallel
+from ticketlens.operators.joins import broadcast_bounded, ensure_parallel
 from ticketlens.operators.versions import latest_versions
 from ticketlens.plans.resolution_times import RESOLVED
 from ticketlens.session import new_run_dir
@@ -16,6 +16,8 @@ from ticketlens.sources import tables
 SENTENCE_END = rf"(?<=[.!?])(?={WS})"
 #: Shorter words say little.
 WORD = r"\p{L}{4,}"
+#: So many words of each group are looked up without a shuffle.
+FREQUENT_WORDS = 100
 
 
 def monday(time: str) -> Column:
@@ -39,18 +41,48 @@ def ticket_flow(tickets: DataFrame) -> DataFrame:
     return weeks.withColumn("open_at_end", F.sum(F.col("created") - F.col("resolved")).over(Window.orderBy("week_start")))
 
 
-def key_sentences(texts: DataFrame, group: str, n: int = 3) -> DataFrame:
+def possible_best(sentences: DataFrame, weights: DataFrame, group: str, n: int, n_frequent: int) -> DataFrame:
+    """The distinct ``sentences`` that can be among the ``n`` best of their group, going by its most frequent words.
+
+    Any other word weighs at least 1 and at most as much as the least of these.
+    So each sentence gets a lowest and a highest score without a shuffle of its
+    words, and is out if ``n`` sentences score more even at their lowest.
+    """
+    groups = weights.select(group).distinct().count()
+    by_weight = Window.partitionBy(group).orderBy(F.desc("weight"), "word")
+    frequent = weights.withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= n_frequent).drop("place")
+    known = sentences.select(group, "sentence", F.explode_outer(words("sentence")).alias("word")).join(
+        broadcast_bounded(frequent, groups * n_frequent), [group, "word"], "left")
+    out_dir = new_run_dir(sentences.sparkSession, "sentences")
+    known.groupBy(group, "sentence").agg(
+        F.greatest(F.count("word"), F.lit(1)).alias("words"), F.coalesce(F.sum("weight"), F.lit(0)).alias("known"),
+        (F.count("word") - F.count("weight")).alias("others")).write.parquet(out_dir)
+    counted = sentences.sparkSession.read.parquet(out_dir)
+    score = lambda weight_of_others: (F.col("known") + F.col("others") * weight_of_others) / F.col("words")
+    by_lowest = Window.partitionBy(group).orderBy(F.desc("lowest"))
+    nth = counted.select(group, score(F.lit(1)).alias("lowest")).withColumn("place", F.row_number().over(by_lowest)).where(F.col("place") == n)
+    limits = nth.join(frequent.groupBy(group).agg(F.min("weight").alias("least")), group)
+    possible = F.coalesce(score(F.col("least")) >= F.col("lowest"), F.lit(True))
+    return counted.join(broadcast_bounded(limits, groups), group, "left").where(possible).select(group, "sentence")
+
+
+def key_sentences(texts: DataFrame, group: str, n: int = 3, n_frequent: int = FREQUENT_WORDS) -> DataFrame:
     """``group, findings``: the ``n`` best distinct sentences of each group's ``cleaned_text``, best first.
 
     A word weighs as much as there are texts in the group that hold it, and a
     sentence scores the mean weight of its words.  Equal scores go by the
     sentences' characters.  Words and sentences are counted before they are
-    shuffled, and each task passes on only its ``n`` best sentences.
+    shuffled, only sentences that can be among the best are scored, and each
+    task passes on only its ``n`` best.
     """
-    weights = texts.select(group, F.explode(F.array_distinct(words("cleaned_text"))).alias("word")).groupBy(group, "word").agg(F.count(F.lit(1)).alias("weight"))
+    out_dir = new_run_dir(texts.sparkSession, "word-weights")
+    held = texts.select(group, F.explode(F.array_distinct(words("cleaned_text"))).alias("word"))
+    held.groupBy(group, "word").agg(F.count(F.lit(1)).alias("weight")).write.parquet(out_dir)
+    weights = texts.sparkSession.read.parquet(out_dir)
     sentences = texts.select(group, F.explode(F.split("cleaned_text", SENTENCE_END)).alias("sentence")).select(group, strip_ws("sentence").alias("sentence"))
     sentences = sentences.where("sentence != ''").distinct()
-    weighed = sentences.select(group, "sentence", F.explode_outer(words("sentence")).alias("word")).join(weights, [group, "word"], "left")
+    possible = possible_best(sentences, weights, group, n, n_frequent)
+    weighed = possible.select(group, "sentence", F.explode_outer(words("sentence")).alias("word")).join(weights, [group, "word"], "left")
     scores = weighed.groupBy(group, "sentence").agg(F.coalesce(F.sum("weight") / F.count("weight"), F.lit(0.0)).alias("score"))
     place = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("score"), "sentence"))
     best = scores.withColumn("place", place).where(F.col("place") <= n)
