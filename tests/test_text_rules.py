@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import pyrules as R
 from ticketlens.functions import text as tx
@@ -126,6 +127,21 @@ def test_documented_quirks(spark):
     assert got == ["The issue iss", "Proposed The resolution was"]
 
 
+def test_white_space_is_pythons(spark):
+    chars = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    found = spark.createDataFrame([(chars,)], "chars array<string>").selectExpr("explode(chars) AS c")
+    assert {r.c for r in found.where(F.col("c").rlike(tx.WS)).collect()} == {c for c in chars if c.isspace()}
+    assert found.where(~F.col("c").rlike(tx.NON_WS)).count() == sum(map(str.isspace, chars))
+
+
+def test_label_starts_a_word(spark):
+    # Made-up phrases; a letter outside the basic plane isn't seen as one.
+    texts = ["Two words: x", "atwo words", "_Two words", "9two words", "-TWO WORDS-", "two wordstwo words", "\U0001d400two words"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = [r.x for r in df.orderBy("i").select(F.regexp_replace("t", tx.label("Two words"), "#").alias("x")).collect()]
+    assert got == ["# x", "atwo words", "_Two words", "9two words", "-#-", "#two words", "\U0001d400#"]
+
+
 def test_cleaning_runs_the_chain_once(spark, small_dir):
     """Dropping empty results must not copy the regex chain into a filter."""
     plan = ticket_jobs.clean_tickets(spark, small_dir)._jdf.queryExecution().executedPlan().toString()

stored_index_search_offline: clean tickets with cheaper patterns

Symptom: Building the index took most of its CPU time in the JVM, for cleaning the text of each ticket.
Evidence: Of 45 CPU seconds for cleaning 150,000 texts, the rules for white space took about half. Their character class listed ranges, and each letter was compared with all of them. Four more rules looked behind every letter for the start of a word.
Fix: White space is named by its Unicode property and the four separator controls, which are the same characters. Label rules look for the phrase first and then for the word start before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1265 -> 837 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 78 -> 45 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 13417 -> 10261 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 6.60 GB, longest task 272 -> 212 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1216 -> 796 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 74 -> 38 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -22,20 +22,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Python's white space: the code points for which str.isspace() is true
-# (tab to carriage return, the four separator controls, space, NEL, NBSP,
-# OGHAM SPACE MARK, EN QUAD to HAIR SPACE, LINE and PARAGRAPH SEPARATOR,
-# NARROW NBSP, MEDIUM MATHEMATICAL SPACE, IDEOGRAPHIC SPACE).
-PY_SPACE_CHARS = (
-    r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
+# Python's white space, the code points for which str.isspace() is true: Unicode's
+# White_Space and the four separator controls.  Listed as ranges, a class is tried
+# range by range on every letter of a text.
+PY_SPACE_CHARS = r"\x{1C}-\x{1F}\p{IsWhite_Space}"
 WS = f"[{PY_SPACE_CHARS}]"
 NON_WS = f"[^{PY_SPACE_CHARS}]"
 # Python's word characters for text patterns: letters, numbers, underscore.
 WORD_CLASS = r"[\p{L}\p{N}_]"
-# Python's \b in front of a word character.
-WORD_START = r"(?<![\p{L}\p{N}_])"
 # Python's "." without DOTALL.
 ANY = r"[^\n]"
 # Characters that make a text more than digits, underscores and symbols:
@@ -47,13 +41,22 @@ STRIP = (rf"\A{WS}+|{WS}+\z", "")
 SYMBOL_RUNS = (r"[*•#_\-]+", " ")
 SPACE_RUNS = (f"{WS}{{2,}}", " ")
 
+
+def label(phrase: str) -> str:
+    """``phrase`` at a word's start, in any case, with or without a colon.
+
+    The word's start is looked for behind the phrase, so only where the phrase stands.
+    """
+    return rf"(?iu){phrase}(?<!{WORD_CLASS}{phrase}):?"
+
+
 # Label phrases: no closing boundary, and "Resolution" runs before
 # "Proposed Resolution", exactly as the original rule list is ordered.
 LABEL_RULES = [
-    (rf"(?iu){WORD_START}Issue:?", "The issue is"),
-    (rf"(?iu){WORD_START}Resolution:?", "The resolution was"),
-    (rf"(?iu){WORD_START}Proposed Resolution:?", "The proposed resolution is"),
-    (rf"(?iu){WORD_START}Status:?", "Current status:"),
+    (label("Issue"), "The issue is"),
+    (label("Resolution"), "The resolution was"),
+    (label("Proposed Resolution"), "The proposed resolution is"),
+    (label("Status"), "Current status:"),
 ]
 LINK_RULES = [
     (rf"http{NON_WS}+|www{NON_WS}+|\[{ANY}*?\]\({ANY}*?\)", ""),
